@@ -41,13 +41,18 @@ def jvm_double_text_is_shortest(spark: SparkSession) -> bool:
     return _jvm_double_text_is_shortest(str(version))
 
 
-def _shortest_texts(frame: pd.DataFrame) -> pd.DataFrame:
-    # repr(float) is the shortest text that reads back as the same double.
-    out = {}
-    for name in frame.columns:
-        col = frame[name]
-        out[name] = [None if v is None or pd.isna(v) else repr(float(v)) for v in col]
-    return pd.DataFrame(out)
+def _shortest_texts_udf(schema: T.StructType):
+    # Defined inside a function so that the UDF travels to the Python workers
+    # by value and does not need this package installed there.
+    def shortest_texts(frame: pd.DataFrame) -> pd.DataFrame:
+        # repr(float) is the shortest text that reads back as the same double.
+        out = {}
+        for name in frame.columns:
+            out[name] = [None if v is None or pd.isna(v) else repr(float(v))
+                         for v in frame[name]]
+        return pd.DataFrame(out)
+
+    return F.pandas_udf(shortest_texts, schema)
 
 
 def double_columns_as_text(spark: SparkSession, cols: dict[str, Column]) -> dict[str, Column]:
@@ -60,7 +65,7 @@ def double_columns_as_text(spark: SparkSession, cols: dict[str, Column]) -> dict
     if jvm_double_text_is_shortest(spark):
         return {n: cols[n].cast("string") for n in names}
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    udf = F.pandas_udf(_shortest_texts, schema)
+    udf = _shortest_texts_udf(schema)
     packed = udf(F.struct(*[cols[n].alias(n) for n in names]))
     return {n: packed.getField(n) for n in names}
 

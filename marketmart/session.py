@@ -29,14 +29,14 @@ def shared_dir(spark: SparkSession) -> str:
     machine-local folder. The setting must be present; callers that run
     without a cluster (tests) set it themselves before calling.
     """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(value)
-    return value.rstrip("/")
+    spark.sparkContext.setCheckpointDir(value)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:

@@ -248,6 +248,26 @@ def day_verdicts(typed: DataFrame) -> DataFrame:
         (~(F.col("null_id") | F.col("repeated") | F.col("bad"))).alias("accepted"))
 
 
+def judge_days(spark: SparkSession, raw: DataFrame, days: list[dt.date],
+               inserted_at: dt.datetime) -> DataFrame:
+    """Per-day verdicts (load_date, rows, accepted) of raw days, nothing written."""
+    stamp = F.lit(inserted_at).cast("timestamp_ntz")
+    original = raw.where(F.col("load_date").cast("date").isin(days))
+    typed = cast_to_staging(spark, original, stamp, strict=False)
+    return day_verdicts(typed).checkpoint(eager=True)
+
+
+def append_days(spark: SparkSession, raw: DataFrame, days: list[dt.date], staging_root: str,
+                inserted_at: dt.datetime) -> None:
+    """Cast and append whole raw days that have been judged acceptable."""
+    if not days:
+        return
+    stamp = F.lit(inserted_at).cast("timestamp_ntz")
+    rows = cast_to_staging(spark, raw.where(F.col("load_date").cast("date").isin(days)),
+                           stamp, strict=True)
+    layers.append_staging(rows, staging_root)
+
+
 def stage_days(spark: SparkSession, raw: DataFrame, staging_root: str, days: list[dt.date],
                inserted_at: dt.datetime) -> DataFrame:
     """Validate and append the given raw days; return the per-day report.
@@ -258,15 +278,10 @@ def stage_days(spark: SparkSession, raw: DataFrame, staging_root: str, days: lis
     report_schema = "load_date date, accepted boolean, rows bigint, appended bigint"
     if not days:
         return spark.createDataFrame([], report_schema)
-    stamp = F.lit(inserted_at).cast("timestamp_ntz")
-    original = raw.where(F.col("load_date").cast("date").isin(days))
-    typed = cast_to_staging(spark, original, stamp, strict=False)
-    verdicts = day_verdicts(typed).checkpoint(eager=True)
+    verdicts = judge_days(spark, raw, days, inserted_at)
     accepted = sorted(r.load_date for r in verdicts.where("accepted").select("load_date").collect())
     if accepted:
-        rows = cast_to_staging(spark, raw.where(F.col("load_date").cast("date").isin(accepted)),
-                               stamp, strict=True)
-        layers.append_staging(rows, staging_root)
+        append_days(spark, raw, accepted, staging_root, inserted_at)
         appended = (layers.read_staging(spark, staging_root)
                     .where(F.col("load_date").isin(accepted))
                     .groupBy("load_date").agg(F.count(F.lit(1)).alias("appended")))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketmart.functions.dates import end_of_day, hours_between
 from marketmart.operators.joins import broadcast_checked
+from marketmart.operators.ranking import number_within_groups
 from marketmart.session import ensure_session
 from marketmart.sources import tables
 
@@ -75,11 +76,15 @@ def symbol_collisions(staging: DataFrame) -> DataFrame:
 
 
 def rank_consistency(staging: DataFrame) -> DataFrame:
-    """Rows whose source rank differs from their place in the day's cap order."""
-    w = Window.partitionBy("load_date").orderBy(F.col("market_cap").desc(), F.col("id").asc())
-    numbered = (staging.where(F.col("market_cap") > 0)
-                .select("load_date", "id", "market_cap_rank", "market_cap")
-                .withColumn("position", F.row_number().over(w).cast("int")))
+    """Rows whose source rank differs from their place in the day's cap order.
+
+    Every row of a day is numbered, so the numbering is range-partitioned
+    rather than one window task per day: a heavy day is spread over tasks.
+    """
+    rows = (staging.where(F.col("market_cap") > 0)
+            .select("load_date", "id", "market_cap_rank", "market_cap"))
+    numbered = number_within_groups(staging.sparkSession, rows, ["load_date"],
+                                    [F.col("market_cap").desc(), F.col("id").asc()])
     return (numbered.where(F.col("market_cap_rank").isNotNull()
                            & (F.col("market_cap_rank") != F.col("position")))
             .select("load_date", "id", "market_cap_rank", "position"))

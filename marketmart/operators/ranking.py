@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketmart.operators.joins import broadcast_checked
+from marketmart.session import shared_dir
 
 
 def number_within_groups(spark: SparkSession, df: DataFrame, group: Sequence[str],
@@ -24,8 +25,16 @@ def number_within_groups(spark: SparkSession, df: DataFrame, group: Sequence[str
     """Add ``column``: 1, 2, ... within each group under ``order``.
 
     ``order`` must be a total order within a group (end with a unique key).
-    The numbered rows are checkpointed so both uses below see one numbering.
+    The locally numbered rows are checkpointed to the shared folder, so the
+    counts and the rows below see one numbering even when adaptive execution
+    coalesces partitions differently in two plans. Without a shared folder
+    the plain window ``row_number`` is used.
     """
+    try:
+        shared_dir(spark)
+    except RuntimeError:
+        w = Window.partitionBy(*group).orderBy(*order)
+        return df.withColumn(column, F.row_number().over(w).cast("int"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group] + list(order)
     sorted_rows = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)

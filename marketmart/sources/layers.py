@@ -66,3 +66,34 @@ def seed_staging(staging: DataFrame, root: str) -> None:
     (staging.select(*schemas.STAGING_COLUMNS).write.mode("overwrite")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy("load_date").parquet(root))
+
+
+# Catalog layout: one database per layer, with a description of each.
+LAYER_SCHEMAS = {
+    "raw": "Landed API responses, flattened, one Parquet partition per load day",
+    "staging": "Typed snapshots keyed by (load_date, id); append-only",
+    "marts": "Coin dimension, daily market fact and data-check results",
+    "analytics": "Reports and analyses built on the marts",
+}
+
+
+def create_layers(spark: SparkSession, warehouse_root: str, reset: bool = False,
+                  staging_table: str = "market_snapshots") -> str:
+    """Create the layer databases and the typed staging table if absent.
+
+    The staging table is an external Parquet table partitioned by load_date
+    at ``<warehouse_root>/staging/<staging_table>``. ``reset`` drops the table
+    definition first (its files stay, as for any external table). Returns the
+    table's qualified name.
+    """
+    root = warehouse_root.rstrip("/")
+    for name, comment in LAYER_SCHEMAS.items():
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` COMMENT '{comment}' "
+                  f"LOCATION '{root}/{name}'")
+    qualified = f"`staging`.`{staging_table}`"
+    if reset:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.STAGING_SCHEMA)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet "
+              f"PARTITIONED BY (load_date) LOCATION '{root}/staging/{staging_table}'")
+    return qualified

@@ -71,3 +71,13 @@ def test_named_days_fail_before_writing(spark, workdir):
     with pytest.raises(ValueError):
         staging.stage_named_days(spark, raw_df(spark, rows), root, [dt.date(2026, 1, 24)], NOW)
     assert layers.read_staging(spark, root).count() == 1
+
+
+def test_create_layers_is_idempotent(spark, workdir):
+    name = layers.create_layers(spark, f"{workdir}/warehouse")
+    assert layers.create_layers(spark, f"{workdir}/warehouse") == name
+    assert spark.table(name).columns[:2] == ["id", "symbol"]
+    assert sorted(spark.table(name).columns) == sorted(schemas.STAGING_COLUMNS)
+    dbs = {r.namespace for r in spark.sql("SHOW DATABASES").collect()}
+    assert {"raw", "staging", "marts", "analytics"} <= dbs
+    layers.create_layers(spark, f"{workdir}/warehouse", reset=True)

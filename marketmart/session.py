@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,16 +26,20 @@ def ensure_session(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs write their intermediate tables and checkpoints there, never to a
-    machine-local folder. The setting must be present; callers that run
-    without a cluster (tests) set it themselves before calling.
+    Jobs write their intermediate tables and checkpoints there. Without the
+    setting a cluster session is refused, because its executors share no
+    machine-local folder; a ``local`` session, which has no other machines,
+    gets a fresh temporary folder.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        value = tempfile.mkdtemp(prefix="marketmart-")
     spark.sparkContext.setCheckpointDir(value)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 

@@ -18,7 +18,7 @@ def test_held_out_quality(spark, data_root):
 
 def test_misspelling_quotation_and_odd_rows(spark):
     # Made-up sentences with a mild insult stand for toxic documents.
-    lines = [(i, f"you are an idiot and a clown number {i}" if i % 2 else f"the tree number {i} grows", i % 2)
+    lines = [(i, f"you are an idiot number {i}" if i % 2 else f"you are an oak tree number {i}", i % 2)
              for i in range(200)]
     docs = spark.createDataFrame([(i, t, "") for i, t, _ in lines], "doc_id long, text string, score string")
     labels = spark.createDataFrame([(i, y) for i, _, y in lines] + [(None, 1), (3, None), (5, 1)], "doc_id long, toxic int")

@@ -31,9 +31,13 @@ LARGEST_SHARD = 4000
 
 NEIGHBOURS = 16
 CANDIDATES = 48
+LONGEST_LIST = 3 * NEIGHBOURS
 PRUNING = 1.2
 BEAM = 24
 
+# Pairs of query and vector that are compared in one step of a walk.
+STEP_PAIRS = 200_000
+
 VECTOR = "id long, label string, copies long, vector binary"
 
 
@@ -104,11 +108,15 @@ def range_search(queries: np.ndarray, vectors: np.ndarray, graph: np.ndarray, th
             best = np.argpartition(-values, BEAM - 1, axis=1)[:, :BEAM]
             beam[active], near[active] = np.take_along_axis(ids, best, 1), np.take_along_axis(values, best, 1)
         # The beam is narrow; from here on the range itself bounds the walk.
-        pairs = np.hstack(hits)
-        frontier = pairs
-        while frontier.shape[1]:
-            todo = ~expanded[frontier[0], frontier[1]]
-            q, node = frontier[:, todo]
+        found_pairs = [np.hstack(hits)]
+        waiting = found_pairs[:]
+        slice_ = max(1, STEP_PAIRS // graph.shape[1])
+        while waiting:
+            frontier = waiting.pop()
+            if frontier.shape[1] > slice_:
+                waiting.append(frontier[:, slice_:])
+                frontier = frontier[:, :slice_]
+            q, node = frontier[:, ~expanded[frontier[0], frontier[1]]]
             expanded[q, node] = True
             around = graph[node]
             q, around = np.repeat(q, around.shape[1]), around.ravel()
@@ -118,8 +126,10 @@ def range_search(queries: np.ndarray, vectors: np.ndarray, graph: np.ndarray, th
             q, around = np.unique(np.stack([q[keep], around[keep]]), axis=1)
             seen[q, around] = True
             inside = np.einsum("pd,pd->p", block[q], vectors[around]) >= threshold
-            frontier = np.stack([q[inside], around[inside]])
-            pairs = np.hstack([pairs, frontier])
+            if inside.any():
+                waiting.append(np.stack([q[inside], around[inside]]))
+                found_pairs.append(waiting[-1])
+        pairs = np.hstack(found_pairs)
         order = np.argsort(pairs[0], kind="stable")
         found += np.split(pairs[1][order], np.searchsorted(pairs[0][order], np.arange(1, len(block))))
     return found
@@ -144,11 +154,12 @@ def _search(threshold: float):
             return pd.DataFrame({"a": [], "b": [], "n": []}, dtype="int64")
         place = {int(i): k for k, i in enumerate(ids[nodes])}
         lists = [[place[j] for j in near if j in place] for near in shard.near.iloc[nodes]]
-        # Links of both directions keep every vector reachable.
+        # Links of both directions keep vectors reachable; a crowd's hub keeps a bounded list.
         both = [set(near) for near in lists]
         for k, near in enumerate(lists):
             for j in near:
-                both[j].add(k)
+                if len(both[j]) < LONGEST_LIST:
+                    both[j].add(k)
         graph = np.full((len(nodes), max(1, max(map(len, both)))), -1, np.int32)
         for k, near in enumerate(both):
             graph[k, :len(near)] = list(near)

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # Words whose ids a Python worker remembers; the memory is emptied beyond it.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 
 
 def default_tokenizer_file() -> str:

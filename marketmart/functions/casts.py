@@ -67,7 +67,8 @@ def double_columns_as_text(spark: SparkSession, cols: dict[str, Column]) -> dict
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     udf = _shortest_texts_udf(schema)
     packed = udf(F.struct(*[cols[n].alias(n) for n in names]))
-    return {n: packed.getField(n) for n in names}
+    # pandas cannot tell NaN from NULL, so NaN is named here.
+    return {n: F.when(F.isnan(cols[n]), "nan").otherwise(packed.getField(n)) for n in names}
 
 
 def text_to_decimal(text: Column, strict: bool = True) -> Column:

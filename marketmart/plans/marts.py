@@ -129,19 +129,23 @@ def merge_dim_coin(spark: SparkSession, staging: DataFrame, dim_path: str,
                    since: dt.datetime | None = None) -> int:
     """Merge staging rows inserted after the watermark into the stored dimension.
 
+    ``since`` takes the watermark's place only while there is none, so it never
+    skips rows that were not merged yet.
+
     Per coin the row with the greatest load day wins over stored and new rows,
     so a day loaded late never replaces a newer day. Only hash buckets holding
     a changed coin are rewritten. Returns the number of rewritten buckets.
     """
     ensure_session(spark)
     mark = read_watermark(spark, dim_path)
-    after = max(x for x in (mark, since) if x is not None) if (mark or since) else None
+    after = since if mark is None else mark
     new = staging if after is None else staging.where(F.col("inserted_at") > F.lit(after))
     through = new.agg(F.max("inserted_at")).first()[0]
     if through is None:
         return 0
     candidates = dim_rows_with_source_day(new).withColumn("bucket", _bucket(F.col("coin_id")))
-    stored = spark.read.parquet(dim_path)
+    # The stored dimension may have no rows, and so no files, yet.
+    stored = spark.read.schema(candidates.schema).parquet(dim_path)
     touched = candidates.select("bucket").distinct()
     stored_touched = stored.join(touched, "bucket", "left_semi")
     both = (stored_touched.withColumn("_new", F.lit(0))
@@ -179,7 +183,7 @@ def refresh_fact_days(spark: SparkSession, staging: DataFrame, fct_path: str,
     after the watermark; other partitions are not touched. Returns the days."""
     ensure_session(spark)
     mark = read_watermark(spark, fct_path)
-    after = max(x for x in (mark, since) if x is not None) if (mark or since) else None
+    after = since if mark is None else mark
     new = staging if after is None else staging.where(F.col("inserted_at") > F.lit(after))
     stats = new.groupBy("load_date").agg(F.max("inserted_at").alias("through")).collect()
     if not stats:

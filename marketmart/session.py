@@ -7,11 +7,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every query assumes: ANSI casts raise instead of returning NULL, and
-# the session clock is UTC so that DATE/TIMESTAMP conversions never shift.
+# Settings every query assumes: ANSI casts raise instead of returning NULL, the
+# session clock is UTC so that DATE/TIMESTAMP conversions never shift, and a JSON
+# object that repeats a key is valid, as the JSON grammar has it.
 REQUIRED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

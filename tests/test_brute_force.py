@@ -81,7 +81,8 @@ def test_profile_clusters_cover_each_coin_once(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     out = screening.return_profile_clusters_query(spark, root).collect()
     assert len({r.id for r in out}) == len(out)
-    assert all(r.returns >= 20 for r in out)
+    coins = tables.snapshots(spark, root).select("id").distinct().collect()
+    assert {r.id for r in out} == {r.id for r in coins}
     by_cluster = {}
     for r in out:
         by_cluster.setdefault(r.cluster, []).append(r.volatility)
@@ -92,7 +93,9 @@ def test_profile_clusters_cover_each_coin_once(spark, data_root):
 def test_turbulent_days_are_more_dispersed(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     out = screening.volatility_regimes_query(spark, root).collect()
-    calm = [r.dispersion for r in out if r.regime == "calm"]
+    days = tables.snapshots(spark, root).select("load_date").distinct().collect()
+    assert sorted(r.load_date for r in out) == sorted(r.load_date for r in days)
+    calm = [r.dispersion for r in out if r.regime == "calm" and r.dispersion is not None]
     rough = [r.dispersion for r in out if r.regime == "turbulent"]
     assert calm and rough
     assert sum(rough) / len(rough) > sum(calm) / len(calm)

@@ -91,3 +91,13 @@ def test_incremental_marts_equal_full_build(spark, workdir):
     assert days == [D(2026, 1, 4), D(2026, 1, 7)]
     assert marts.read_fact(spark, fct_path).count() == 5
     assert marts.refresh_fact_days(spark, df, fct_path, since) == []
+
+
+def test_since_never_skips_rows_after_the_watermark(spark, workdir):
+    rows = [snap(D(2026, 1, d), "a", inserted_at=dt.datetime(2026, 1, d)) for d in (1, 2, 3)]
+    df = staging_df(spark, rows)
+    dim_path = f"{workdir}/dim"
+    marts.write_dim_table(spark, df.limit(0), dim_path)
+    marts.merge_dim_coin(spark, df.where("load_date = '2026-01-01'"), dim_path, dt.datetime(2025, 1, 1))
+    marts.merge_dim_coin(spark, df, dim_path, dt.datetime(2026, 1, 9))
+    assert spark.read.parquet(dim_path).select("as_of").first()[0] == D(2026, 1, 3)

@@ -36,6 +36,20 @@ def daily_market_summary(staging: DataFrame) -> DataFrame:
         F.median(_double("price_change_percentage_24h")).alias("median_change_pct"))
 
 
+def market_cap_distribution(staging: DataFrame) -> DataFrame:
+    """Coins and total cap of each day's power-of-ten market-cap bands.
+
+    A cap of 1000 is in band 3 and one of 999.99 in band 2: the decimal itself is
+    compared with the powers of ten that DECIMAL(38,18) can hold.
+    """
+    powers = F.array(*[F.lit(f"1e{k}").cast("decimal(38,18)") for k in range(-17, 20)])
+    band = F.size(F.filter(powers, lambda p: F.col("market_cap") >= p)) - 18
+    return (staging.where(F.col("market_cap") > 0).select("load_date", band.alias("band"), "market_cap")
+            .groupBy("load_date", "band")
+            .agg(F.count(F.lit(1)).alias("coins"),
+                 F.sum("market_cap").cast("decimal(38,18)").alias("band_market_cap")))
+
+
 def market_dominance(staging: DataFrame, top: int = 10) -> DataFrame:
     """Each day's ``top`` largest coins and their share of the day's total cap."""
     capped = staging.where(F.col("market_cap").isNotNull()).select("load_date", "id", "market_cap")
@@ -311,6 +325,7 @@ def _q(fn):
 
 
 daily_market_summary_query = _q(daily_market_summary)
+market_cap_distribution_query = _q(market_cap_distribution)
 market_dominance_query = _q(market_dominance)
 listing_churn_query = _q(listing_churn)
 coin_name_history_query = _q(coin_name_history)
@@ -338,6 +353,16 @@ SELECT load_date, count(*) AS coins, count(current_price) AS priced,
 FROM market_snapshots GROUP BY load_date
 """
 
+MARKET_CAP_DISTRIBUTION_SQL = """
+WITH t AS (SELECT load_date, market_cap, split_part(CAST(market_cap AS VARCHAR), '.', 1) AS whole,
+                  split_part(CAST(market_cap AS VARCHAR), '.', 2) AS part
+           FROM market_snapshots WHERE market_cap > 0)
+SELECT load_date, CAST(CASE WHEN market_cap >= 1 THEN length(whole) - 1
+                            ELSE length(ltrim(part, '0')) - length(part) - 1 END AS INTEGER) AS band,
+       count(*) AS coins, CAST(sum(market_cap) AS DECIMAL(38,18)) AS band_market_cap
+FROM t GROUP BY 1, 2
+"""
+
 MARKET_DOMINANCE_SQL = """
 WITH c AS (SELECT load_date, id, market_cap FROM market_snapshots WHERE market_cap IS NOT NULL),
 t AS (SELECT load_date, sum(CAST(market_cap AS DOUBLE)) AS total FROM c GROUP BY 1),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketmart import schemas
 from marketmart.operators import quality
-from marketmart.plans import marts, models
+from marketmart.plans import analytics, marts, models
 
 D = dt.date
 
@@ -101,3 +101,10 @@ def test_since_never_skips_rows_after_the_watermark(spark, workdir):
     marts.merge_dim_coin(spark, df.where("load_date = '2026-01-01'"), dim_path, dt.datetime(2025, 1, 1))
     marts.merge_dim_coin(spark, df, dim_path, dt.datetime(2026, 1, 9))
     assert spark.read.parquet(dim_path).select("as_of").first()[0] == D(2026, 1, 3)
+
+
+def test_market_cap_bands_are_exact(spark):
+    caps = ["1000", "999.99", "1", "0.999999999999999999", "0.000000000000000001", "0", None]
+    df = staging_df(spark, [snap(D(2026, 1, 1), str(i), market_cap=c and Decimal(c)) for i, c in enumerate(caps)])
+    got = {r.band: r.band_market_cap for r in analytics.market_cap_distribution(df).collect()}
+    assert got == {3: Decimal("1000"), 2: Decimal("999.99"), 0: Decimal("1"), -1: Decimal(caps[3]), -18: Decimal(caps[4])}

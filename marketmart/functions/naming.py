@@ -2,15 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 def staging_name(raw_name: str) -> str:
     """Lower-case a raw column name and replace each '.' with '_'."""
     return raw_name.lower().replace(".", "_")
-
-
-def staging_name_col(raw_name: Column) -> Column:
-    """:func:`staging_name` as a column expression."""
-    return F.replace(F.lower(raw_name), F.lit("."), F.lit("_"))

@@ -1,7 +1,7 @@
 """Staging: from the raw layer to the typed table keyed by ``(load_date, id)``.
 
 Raw columns are renamed (lower case, '.' -> '_') and cast to the 34 staging
-columns. A pending day is appended whole or not at all: a NULL id, an id
+columns. A pending day is staged whole or not at all: a NULL id, an id
 twice, an uncastable value or an unknown column rejects it. Checks aggregate
 per (day, id) with map-side partial aggregation, and only the list of days
 ever reaches the driver.
@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 from marketmart import schemas
 from marketmart.functions import casts
 from marketmart.functions.naming import staging_name
-from marketmart.session import ensure_session
-from marketmart.sources import layers, tables
+from marketmart.session import ensure_session, shared_dir
+from marketmart.sources import layers, load_log, tables
 
 # Audit time stamped on rows cast outside a real load.
 FIXED_INSERTED_AT = dt.datetime(2026, 2, 1, 5, 0, 0)
@@ -248,58 +248,44 @@ def day_verdicts(typed: DataFrame) -> DataFrame:
         (~(F.col("null_id") | F.col("repeated") | F.col("bad"))).alias("accepted"))
 
 
-def judge_days(spark: SparkSession, raw: DataFrame, days: list[dt.date],
-               inserted_at: dt.datetime) -> DataFrame:
-    """Per-day verdicts (load_date, rows, accepted) of raw days, nothing written."""
-    stamp = F.lit(inserted_at).cast("timestamp_ntz")
-    original = raw.where(F.col("load_date").cast("date").isin(days))
-    typed = cast_to_staging(spark, original, stamp, strict=False)
-    return day_verdicts(typed).checkpoint(eager=True)
-
-
-def append_days(spark: SparkSession, raw: DataFrame, days: list[dt.date], staging_root: str,
-                inserted_at: dt.datetime) -> None:
-    """Cast and append whole raw days that have been judged acceptable."""
-    if not days:
-        return
-    stamp = F.lit(inserted_at).cast("timestamp_ntz")
-    rows = cast_to_staging(spark, raw.where(F.col("load_date").cast("date").isin(days)),
-                           stamp, strict=True)
-    layers.append_staging(rows, staging_root)
-
-
 def stage_days(spark: SparkSession, raw: DataFrame, staging_root: str, days: list[dt.date],
                inserted_at: dt.datetime) -> DataFrame:
-    """Validate and append the given raw days; return the per-day report.
+    """Judge the given raw days whole, stage the accepted ones, return the report.
 
-    Every day is judged whole before anything is written; accepted days are
-    then appended in one write, partitioned by load_date.
+    The rows are cast once and kept, then judged and written from there. The
+    days belong to this load: whatever staging holds of them is replaced, or
+    cleared when the day is rejected. The load log names the days before they
+    are written, so the next load repairs what a crash leaves half-written.
     """
-    report_schema = "load_date date, accepted boolean, rows bigint, appended bigint"
     if not days:
-        return spark.createDataFrame([], report_schema)
-    verdicts = judge_days(spark, raw, days, inserted_at)
-    accepted = sorted(r.load_date for r in verdicts.where("accepted").select("load_date").collect())
+        return spark.createDataFrame([], "load_date date, accepted boolean, rows bigint, appended bigint")
+    shared_dir(spark)
+    stamp = F.lit(inserted_at).cast("timestamp_ntz")
+    typed = cast_to_staging(spark, raw.where(F.col("load_date").cast("date").isin(days)), stamp,
+                            strict=False).checkpoint()
+    verdicts = day_verdicts(typed).checkpoint()
+    outcome = {r.load_date: r.accepted for r in verdicts.collect()}
+    accepted = sorted(d for d, ok in outcome.items() if ok)
+    rejected = sorted(d for d, ok in outcome.items() if not ok)
     if accepted:
-        append_days(spark, raw, accepted, staging_root, inserted_at)
-        appended = (layers.read_staging(spark, staging_root)
-                    .where(F.col("load_date").isin(accepted))
-                    .groupBy("load_date").agg(F.count(F.lit(1)).alias("appended")))
-    else:
-        appended = spark.createDataFrame([], "load_date date, appended bigint")
-    report = verdicts.join(appended, "load_date", "left").select(
-        "load_date", "accepted", "rows",
-        F.when(F.col("accepted"), F.coalesce("appended", F.lit(0)))
-        .otherwise(F.lit(0)).cast("bigint").alias("appended"))
-    return report.checkpoint(eager=True)
+        load_log.write_entries(verdicts.where("accepted"), staging_root, "started")
+        layers.write_staging_days(typed.where(F.col("load_date").isin(accepted)), staging_root)
+    if rejected:
+        held = layers.read_staging(spark, staging_root).where(F.col("load_date").isin(rejected))
+        layers.clear_staging_days(spark, staging_root, [r.load_date for r in staged_days(held).collect()])
+    load_log.write_entries(verdicts, staging_root, "staged")
+    return verdicts.select("load_date", "accepted", "rows",
+                           F.when(F.col("accepted"), F.col("rows")).otherwise(0).cast("bigint").alias("appended"))
 
 
 def stage_raw_days(spark: SparkSession, raw: DataFrame, staging_root: str,
                    inserted_at: dt.datetime | None = None) -> DataFrame:
-    """Append every pending raw day (raw days with no staging rows)."""
+    """Stage every pending raw day: those without staging rows, and those that an
+    earlier load left unfinished."""
     ensure_session(spark)
     inserted_at = inserted_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    staging = layers.read_staging(spark, staging_root)
+    unfinished = load_log.unfinished_days(spark, staging_root)
+    staging = layers.read_staging(spark, staging_root).where(~F.col("load_date").isin(unfinished))
     pending = sorted(r.load_date for r in pending_load_dates(raw, staging)
                      .select("load_date").collect())
     return stage_days(spark, raw, staging_root, pending, inserted_at)
@@ -314,8 +300,9 @@ def stage_named_days(spark: SparkSession, raw: DataFrame, staging_root: str,
     days = sorted(set(days))
     require_days_present(spark, raw, days, "raw")
     staging = layers.read_staging(spark, staging_root)
-    staged = sorted(r.load_date for r in staging.where(F.col("load_date").isin(days))
-                    .select("load_date").distinct().collect())
+    unfinished = load_log.unfinished_days(spark, staging_root)
+    staged = sorted(r.load_date for r in staged_days(staging.where(F.col("load_date").isin(days))).collect()
+                    if r.load_date not in unfinished)
     if staged:
         raise ValueError(f"days already staged: {', '.join(map(str, staged))}")
     return stage_days(spark, raw, staging_root, days, inserted_at)

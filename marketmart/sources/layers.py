@@ -3,11 +3,14 @@
 Reads apply the layer's fixed schema, so every day has the same columns and
 types and a filter on ``load_date`` prunes partitions. Writes never rewrite a
 day they were not given: raw days are replaced with dynamic partition
-overwrite, staging days are only appended.
+overwrite, and so are staging days that a load has to write anew.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +57,43 @@ def append_staging(rows: DataFrame, root: str) -> None:
      .partitionBy("load_date").parquet(root))
 
 
+def write_staging_days(rows: DataFrame, root: str) -> None:
+    """Write whole typed days to staging; what it held of these days is replaced."""
+    (rows.select(*schemas.STAGING_COLUMNS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+     .partitionBy("load_date").parquet(root))
+
+
+def register_partitioned_table(spark: SparkSession, root: str, ddl_columns: str,
+                               partition_column: str) -> str:
+    """Register the Parquet folder ``root`` as a session catalog table so that
+    a static ``INSERT OVERWRITE ... PARTITION`` can replace one partition."""
+    name = "t_" + re.sub(r"[^0-9a-z]", "_", uuid.uuid5(uuid.NAMESPACE_URL, root).hex)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` ({ddl_columns}) USING parquet "
+              f"PARTITIONED BY ({partition_column}) LOCATION '{root}'")
+    return name
+
+
+def overwrite_partition_empty(spark: SparkSession, table: str, partition_column: str,
+                              value: str, data_columns: list[tuple[str, str]]) -> None:
+    """Replace one partition with no rows, using Spark's static overwrite."""
+    nulls = ", ".join(f"CAST(NULL AS {t}) AS `{c}`" for c, t in data_columns)
+    spark.sql(f"INSERT OVERWRITE TABLE `{table}` PARTITION ({partition_column} = '{value}') "
+              f"SELECT {nulls} WHERE false")
+
+
+def clear_staging_days(spark: SparkSession, root: str, days: list) -> None:
+    """Leave staging without rows of the given days."""
+    if not days:
+        return
+    columns = [(f.name, f.dataType.simpleString()) for f in schemas.STAGING_SCHEMA if f.name != "load_date"]
+    ddl = ", ".join(f"`{n}` {t}" for n, t in [*columns, ("load_date", "date")])
+    table = register_partitioned_table(spark, root, ddl, "load_date")
+    for day in days:
+        overwrite_partition_empty(spark, table, "load_date", day.isoformat(), columns)
+
+
 def seed_raw(raw: DataFrame, root: str) -> None:
     """Write a flat raw table as a partitioned raw layer."""
     typed = raw.select(*[F.col(c).cast(schemas.RAW_SCHEMA[c].dataType).alias(c)
@@ -96,4 +136,11 @@ def create_layers(spark: SparkSession, warehouse_root: str, reset: bool = False,
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.STAGING_SCHEMA)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet "
               f"PARTITIONED BY (load_date) LOCATION '{root}/staging/{staging_table}'")
+    if path_exists(spark, f"{root}/staging/{staging_table}"):
+        register_staged_days(spark, qualified)
     return qualified
+
+
+def register_staged_days(spark: SparkSession, table: str) -> None:
+    """Make days that loads have written to the table's folder visible in the catalog."""
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")

@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-import re
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-
 
 def run_available(stream_writer, checkpoint: str) -> None:
     """Process everything available in the source, then stop.
@@ -19,28 +14,3 @@ def run_available(stream_writer, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def register_partitioned_table(spark: SparkSession, root: str, ddl_columns: str,
-                               partition_column: str) -> str:
-    """Register the Parquet folder ``root`` as a session catalog table so that
-    a static ``INSERT OVERWRITE ... PARTITION`` can replace one partition."""
-    name = "t_" + re.sub(r"[^0-9a-z]", "_", uuid.uuid5(uuid.NAMESPACE_URL, root).hex)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` ({ddl_columns}) USING parquet "
-              f"PARTITIONED BY ({partition_column}) LOCATION '{root}'")
-    return name
-
-
-def overwrite_partition_empty(spark: SparkSession, table: str, partition_column: str,
-                              value: str, data_columns: list[tuple[str, str]]) -> None:
-    """Replace one partition with no rows, using Spark's static overwrite."""
-    nulls = ", ".join(f"CAST(NULL AS {t}) AS `{c}`" for c, t in data_columns)
-    spark.sql(f"INSERT OVERWRITE TABLE `{table}` PARTITION ({partition_column} = '{value}') "
-              f"SELECT {nulls} WHERE false")
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out

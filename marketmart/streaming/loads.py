@@ -5,9 +5,9 @@ seen so far in a state table and re-lands every day a micro-batch touches,
 so the raw layer always equals a batch landing of everything seen. A day a
 later bad fetch rejects is cleared with a static partition overwrite.
 
-``stream_raw_to_staging`` judges each landed day on all its rows and appends
-accepted days; a per-day report written before the append makes a replayed
-micro-batch neither append a day twice nor lose one.
+``stream_raw_to_staging`` judges every day that gets new files on all its rows
+and replaces it whole, so a replayed micro-batch neither stages a day twice nor
+loses one.
 """
 
 from __future__ import annotations
@@ -23,8 +23,7 @@ from marketmart.plans import landing, staging
 from marketmart.session import ensure_session
 from marketmart.sources import layers
 from marketmart.sources import payloads as P
-from marketmart.streaming.common import (overwrite_partition_empty, register_partitioned_table,
-                                         run_available)
+from marketmart.streaming.common import run_available
 
 RAW_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.RAW_SCHEMA.fields)
 RAW_DATA_COLUMNS = [(f.name, f.dataType.simpleString()) for f in schemas.RAW_SCHEMA.fields
@@ -54,7 +53,7 @@ def stream_payloads_to_raw(spark: SparkSession, source_dir: str, raw_root: str,
     latest_path = f"{state_root}/latest_fetches"
     report_path = f"{state_root}/day_report"
     quarantine_path = f"{state_root}/quarantine"
-    raw_table = register_partitioned_table(spark, raw_root, RAW_DDL, "load_date")
+    raw_table = layers.register_partitioned_table(spark, raw_root, RAW_DDL, "load_date")
     payload_cols = [f.name for f in schemas.PAYLOADS_SCHEMA.fields]
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -76,7 +75,7 @@ def stream_payloads_to_raw(spark: SparkSession, source_dir: str, raw_root: str,
 
         report = landing.land_raw_days(spark, latest.select(*payload_cols), raw_root)
         for r in report.where(~F.col("accepted")).select("load_date").collect():
-            overwrite_partition_empty(spark, raw_table, "load_date", r.load_date.isoformat(),
+            layers.overwrite_partition_empty(spark, raw_table, "load_date", r.load_date.isoformat(),
                                       RAW_DATA_COLUMNS)
         _overwrite_days(report, report_path)
 
@@ -89,8 +88,7 @@ def stream_payloads_to_raw(spark: SparkSession, source_dir: str, raw_root: str,
         _overwrite_days(kept.dropDuplicates(["fetch_id"]).checkpoint(eager=True), quarantine_path)
         fetched.unpersist()
 
-    source = (spark.readStream.schema(schemas.PAYLOADS_SCHEMA)
-              .option("maxFilesPerTrigger", 1).parquet(source_dir))
+    source = spark.readStream.schema(schemas.PAYLOADS_SCHEMA).parquet(source_dir)
     run_available(source.writeStream.foreachBatch(process), checkpoint)
     if not layers.path_exists(spark, report_path):
         return spark.createDataFrame([], REPORT_SCHEMA)
@@ -104,38 +102,30 @@ def stream_raw_to_staging(spark: SparkSession, source_dir: str, staging_root: st
                           state_root: str, checkpoint: str) -> DataFrame:
     """Stage raw days as their files arrive; return the per-day report.
 
-    Each micro-batch holds whole landed days (a landing job commits a day's
-    files together and the source takes every committed file).
+    A micro-batch only says which days have new files. Each such day is judged
+    and written on all its rows in ``source_dir``, so it may arrive in parts.
+    Days that other loads staged before are left alone.
     """
     ensure_session(spark)
-    report_path = f"{state_root}/day_report"
+    claims_path, report_path = f"{state_root}/claimed_days", f"{state_root}/day_report"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        days = sorted(r.d for r in rows.select(F.col("load_date").cast("date").alias("d"))
-                      .distinct().collect())
+        touched = batch.select(F.col("load_date").cast("date").alias("load_date")).distinct()
+        days = sorted(r.load_date for r in touched.dropna().collect())
+        claims = _stored(spark, claims_path, days, "load_date date")
+        own = {r.load_date for r in claims.collect()} if claims is not None else set()
+        staged = {r.load_date for r in staging.staged_days(
+            layers.read_staging(spark, staging_root).where(F.col("load_date").isin(days))).collect()}
+        days = [d for d in days if d in own or d not in staged]
         if not days:
-            rows.unpersist()
             return
+        # Claimed before they are written, so a replayed batch knows its own days.
+        new = [(d,) for d in days if d not in own]
+        if new:
+            spark.createDataFrame(new, "load_date date").coalesce(1).write.mode("append").parquet(claims_path)
+        landed = spark.read.schema(schemas.RAW_SCHEMA).parquet(source_dir)
         inserted_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        done = _stored(spark, report_path, days, STAGE_REPORT_SCHEMA)
-        handled = {r.load_date: r.accepted for r in done.collect()} if done is not None else {}
-        staged = {r.load_date for r in layers.read_staging(spark, staging_root)
-                  .where(F.col("load_date").isin(days)).select("load_date").distinct().collect()}
-        new_days = [d for d in days if d not in handled and d not in staged]
-        accepted: list[dt.date] = []
-        if new_days:
-            verdicts = staging.judge_days(spark, rows, new_days, inserted_at)
-            report = verdicts.select(
-                "load_date", "accepted", "rows",
-                F.when(F.col("accepted"), F.col("rows")).otherwise(F.lit(0)).cast("bigint")
-                .alias("appended"))
-            _overwrite_days(report, report_path)
-            accepted = [r.load_date for r in verdicts.where("accepted").collect()]
-        # A replayed batch whose accepted days were reported but not yet appended.
-        accepted += [d for d, ok in handled.items() if ok and d not in staged]
-        staging.append_days(spark, rows, sorted(accepted), staging_root, inserted_at)
-        rows.unpersist()
+        _overwrite_days(staging.stage_days(spark, landed, staging_root, days, inserted_at), report_path)
 
     source = spark.readStream.schema(schemas.RAW_SCHEMA).parquet(source_dir)
     run_available(source.writeStream.foreachBatch(process), checkpoint)

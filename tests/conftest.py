@@ -45,8 +45,6 @@ def duck(sf_dir):
 
 
 def _norm(v):
-    if isinstance(v, decimal.Decimal):
-        return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
@@ -54,29 +52,28 @@ def _norm(v):
     return v
 
 
+def _number(v):
+    return isinstance(v, (float, decimal.Decimal))
+
+
+def _same(u, v):
+    """Decimals are compared exactly, floats by their relative error."""
+    if isinstance(u, float) or isinstance(v, float):
+        return _number(u) and _number(v) and (
+            math.isclose(u, v, rel_tol=1e-9) or (math.isnan(u) and math.isnan(v)))
+    return u == v
+
+
 def same_rows(left, right):
-    """Multiset equality; floats and decimals equal within 1e-9 relative."""
-    a = sorted((tuple(_norm(x) for x in r) for r in left), key=repr)
-    b = sorted((tuple(_norm(x) for x in r) for r in right), key=repr)
-    if len(a) != len(b):
-        return False
-    key = lambda r: tuple("<f>" if isinstance(x, float) else x for x in r)
-    ga, gb = {}, {}
-    for r in a:
-        ga.setdefault(key(r), []).append(r)
-    for r in b:
-        gb.setdefault(key(r), []).append(r)
-    if set(ga) != set(gb):
+    """Multiset equality of rows; see ``_same`` for numbers."""
+    groups = ({}, {})
+    for rows, group in zip((left, right), groups):
+        for row in rows:
+            row = tuple(_norm(x) for x in row)
+            group.setdefault(tuple("<n>" if _number(x) else x for x in row), []).append(row)
+    if {k: len(v) for k, v in groups[0].items()} != {k: len(v) for k, v in groups[1].items()}:
         return False
-    for k in ga:
-        if len(ga[k]) != len(gb[k]):
-            return False
-        for x, y in zip(sorted(ga[k], key=repr), sorted(gb[k], key=repr)):
-            for u, v in zip(x, y):
-                if isinstance(u, float) and isinstance(v, float):
-                    if not (math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-9)
-                            or (math.isnan(u) and math.isnan(v))):
-                        return False
-                elif u != v:
-                    return False
-    return True
+    order = lambda row: [(0, float(x)) if _number(x) else (1, repr(x)) for x in row]
+    return all(_same(u, v) for k in groups[0]
+               for x, y in zip(sorted(groups[0][k], key=order), sorted(groups[1][k], key=order))
+               for u, v in zip(x, y))

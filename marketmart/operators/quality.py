@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,15 +109,12 @@ def not_null_failures(models: dict[str, DataFrame],
     """Every (check, row) failing a not-null check: model, column_name,
     load_date (NULL for a model without it) and coin_id."""
     parts = []
-    for c in checks:
-        if c.check_name != "not_null":
-            continue
-        df = models[c.model]
+    for model in dict.fromkeys(c.model for c in checks if c.check_name == "not_null"):
+        df = models[model]
+        columns = [c.column_name for c in checks if c.model == model and c.check_name == "not_null"]
+        failed = F.array_compact(F.array(*[F.when(F.col(c).isNull(), c) for c in columns]))
         load_date = F.col("load_date") if "load_date" in df.columns else F.lit(None).cast("date")
-        parts.append(check_not_null(df, c.columns[0]).select(
-            F.lit(c.model).alias("model"), F.lit(c.column_name).alias("column_name"),
-            load_date.alias("load_date"), F.col("coin_id")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts.append(df.where(reduce(or_, [F.col(c).isNull() for c in columns])).select(
+            F.lit(model).alias("model"), F.explode(failed).alias("column_name"),
+            load_date.alias("load_date"), "coin_id"))
+    return reduce(DataFrame.unionByName, parts)

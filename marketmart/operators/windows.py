@@ -38,13 +38,3 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order_by: Sequence[Colu
     w = Window.partitionBy(*group).orderBy(*order_by)
     numbered = df.withColumn(position, F.row_number().over(w).cast("int"))
     return numbered.where((F.col(position) >= first) & (F.col(position) <= last))
-
-
-def with_previous(df: DataFrame, key: Sequence[str], order_col: str,
-                  columns: Sequence[str], prefix: str = "prev_") -> DataFrame:
-    """Add the previous row's ``columns`` (by ``order_col`` within ``key``)."""
-    w = Window.partitionBy(*key).orderBy(order_col)
-    out = df
-    for c in columns:
-        out = out.withColumn(prefix + c, F.lag(c).over(w))
-    return out

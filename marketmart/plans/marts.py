@@ -33,9 +33,9 @@ def stg_markets_view_sql(staging_root: str) -> str:
 
 
 def materialize_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
-    """Publish ``sql`` as a view. The view keeps the query text, so it is
-    re-planned on every use and sees rows appended after it was created."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {sql}")
+    """Publish ``sql`` as a view of the catalog. The view keeps the query text, so it
+    is re-planned on every use and sees rows appended after it was created."""
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {sql}")
     return spark.table(name)
 
 

@@ -18,6 +18,8 @@ from marketmart.sources import tables
 DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# Symbols that the frequent-items sketch keeps; a count is off by at most about 3.5 / this of all pairs.
+TRACKED_SYMBOLS = 10_000
 
 
 def approx_distinct_coins_per_month(staging: DataFrame) -> DataFrame:
@@ -38,11 +40,11 @@ def approx_change_quantiles(staging: DataFrame,
 
 
 def approx_top_symbols(staging: DataFrame, top: int = 20) -> DataFrame:
-    """Symbols carried by the most distinct coins, from one distinct-count
-    sketch per symbol; the final top-k keeps ``top`` rows per task."""
-    counts = (staging.where(F.col("symbol").isNotNull()).groupBy("symbol")
-              .agg(F.approx_count_distinct("id", DISTINCT_RSD).cast("double").alias("coins")))
-    return counts.orderBy(F.col("coins").desc(), F.col("symbol").asc()).limit(top)
+    """Symbols carried by the most distinct coins, from one frequent-items sketch
+    over the distinct (symbol, id) pairs; its size does not grow with the symbols."""
+    pairs = staging.where("symbol is not null and id is not null").select("symbol", "id").distinct()
+    found = pairs.agg(F.expr(f"approx_top_k(symbol, {top}, {TRACKED_SYMBOLS})").alias("top"))
+    return found.select(F.inline("top").alias("symbol", "n")).select("symbol", F.col("n").cast("double").alias("coins"))
 
 
 def _q(fn):

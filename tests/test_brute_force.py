@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from marketmart import schemas
-from marketmart.plans import landing, screening
+from marketmart.plans import landing, screening, sketches
 from marketmart.sources import tables
 
 
@@ -99,3 +99,9 @@ def test_turbulent_days_are_more_dispersed(spark, data_root):
     rough = [r.dispersion for r in out if r.regime == "turbulent"]
     assert calm and rough
     assert sum(rough) / len(rough) > sum(calm) / len(calm)
+
+
+def test_top_symbols_count_distinct_coins(spark):
+    rows = [("x", f"coin{i % 7}") for i in range(40)] + [("y", "a"), ("y", "b"), ("y", "b"), ("z", "c"), (None, "d"), ("z", None)]
+    got = sketches.approx_top_symbols(spark.createDataFrame(rows, "symbol string, id string"), top=2)
+    assert {r.symbol: r.coins for r in got.collect()} == {"x": 7.0, "y": 2.0}

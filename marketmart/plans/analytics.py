@@ -86,24 +86,79 @@ def listing_churn(staging: DataFrame) -> DataFrame:
         F.coalesce(F.lag("_leaving").over(prev), F.lit(0)).cast("bigint").alias("gone_coins"))
 
 
-def coin_name_history(staging: DataFrame) -> DataFrame:
-    """One version per unbroken run of equal (symbol, name) per coin."""
-    prev_symbol = F.lag("symbol").over(by_coin())
-    prev_name = F.lag("name").over(by_coin())
-    first = F.row_number().over(by_coin()) == 1
-    changed = first | ~(F.col("symbol").eqNullSafe(prev_symbol) & F.col("name").eqNullSafe(prev_name))
-    runs = (staging.select("id", "load_date", "symbol", "name")
+def attribute_versions(staging: DataFrame, attributes: list[str]) -> DataFrame:
+    """One version per unbroken run of rows in which a coin's attributes stay equal.
+
+    NULL equals NULL. A return to older values starts a new version; a day without
+    a row of the coin does not.
+    """
+    changed = F.row_number().over(by_coin()) == 1
+    for c in attributes:
+        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(by_coin()))
+    runs = (staging.select("id", "load_date", *attributes)
             .withColumn("_start", changed.cast("int"))
             .withColumn("version", F.sum("_start").over(
                 by_coin().rowsBetween(Window.unboundedPreceding, 0)).cast("int")))
     versions = runs.groupBy("id", "version").agg(
-        F.min_by("symbol", "load_date").alias("symbol"), F.min_by("name", "load_date").alias("name"),
+        *[F.min_by(c, "load_date").alias(c) for c in attributes],
         F.min("load_date").alias("valid_from"), F.max("load_date").alias("valid_to"))
     last = F.max("version").over(Window.partitionBy("id"))
-    return versions.select("id", "version", "symbol", "name", "valid_from", "valid_to",
+    return versions.select("id", "version", *attributes, "valid_from", "valid_to",
                            (F.col("version") == last).alias("is_current"))
 
 
+def coin_name_history(staging: DataFrame) -> DataFrame:
+    """Versions of each coin's symbol and name."""
+    return attribute_versions(staging, ["symbol", "name"])
+
+
+def dim_coin_history(staging: DataFrame) -> DataFrame:
+    """Versions of each coin's dimension attributes, the newest one equal to the dimension."""
+    return attribute_versions(staging, ["symbol", "name", "ath", "atl"]).withColumnRenamed("id", "coin_id")
+
+
+def gap_filled_daily_prices(staging: DataFrame) -> DataFrame:
+    """A price for every coin on every calendar day from its first to its last row.
+
+    Each row covers the days up to the coin's next row and shows the last known
+    price and its day; both are NULL until the coin has a price.
+    """
+    so_far = by_coin().rowsBetween(Window.unboundedPreceding, 0)
+    priced_on = F.when(F.col("current_price").isNotNull(), F.col("load_date"))
+    spans = staging.select(
+        "id", "load_date",
+        F.last("current_price", ignorenulls=True).over(so_far).alias("price"),
+        F.last(priced_on, ignorenulls=True).over(so_far).alias("price_date"),
+        F.coalesce(F.date_sub(F.lead("load_date").over(by_coin()), 1), F.col("load_date")).alias("_until"))
+    return spans.select(F.explode(F.sequence("load_date", "_until")).alias("load_date"), "id", "price", "price_date")
+
+
+def market_dashboard(staging: DataFrame) -> DataFrame:
+    """Every coin of the newest day with its market share and its weekly and monthly change.
+
+    A change compares with the coin's last known price of at least 7 (or 30) days before.
+    """
+    newest = staging.agg(F.max("load_date")).first()[0]
+    day = F.lit(newest).cast("date")
+    price = F.col("current_price")
+
+    def base(days: int) -> Column:
+        old_enough = (F.col("load_date") <= F.date_sub(day, days)) & price.isNotNull()
+        return F.max_by(price, F.when(old_enough, F.col("load_date")))
+
+    today = staging.where(F.col("load_date") == day)
+    bases = staging.groupBy("id").agg(base(7).alias("_base_7d"), base(30).alias("_base_30d"))
+    total = F.lit(today.agg(F.sum(_double("market_cap"))).first()[0]).cast("double")
+
+    def change(column: str) -> Column:
+        return F.when(F.col(column) != 0, _double("current_price") / _double(column) - 1)
+
+    return today.join(bases, "id", "left").select(
+        "load_date", F.col("id").alias("coin_id"), "symbol", "name", price.alias("price"), "market_cap",
+        F.when(total != 0, _double("market_cap") / total).alias("market_share"),
+        change("_base_7d").alias("change_7d"), change("_base_30d").alias("change_30d"))
+
+
 def daily_returns(staging: DataFrame) -> DataFrame:
     """Return of each priced row against the coin's previous snapshot."""
     rows = staging.select("id", "load_date", "current_price").select(
@@ -230,6 +285,31 @@ def log_returns(staging: DataFrame) -> DataFrame:
         _double("current_price") / _double("_pp")).alias("log_return"))
 
 
+def volatility_forecast(staging: DataFrame, forecast_days: int = 15, min_returns: int = 20) -> DataFrame:
+    """How far each coin's price is expected to move on the next day, beside how far it moved.
+
+    The forecast is the coin's mean absolute log return up to the day before. It is
+    made for the ``forecast_days`` days that end on the day after the newest one,
+    for coins with a price on the day before and at least ``min_returns`` returns.
+    """
+    newest = staging.agg(F.max("load_date")).first()[0]
+    prices = staging.select("id", "load_date", _double("current_price").alias("_price"))
+
+    def move(neighbour, days: int) -> Column:
+        other = neighbour("_price").over(by_coin())
+        adjacent = neighbour("load_date").over(by_coin()) == F.date_add("load_date", days)
+        return F.when(adjacent & (F.col("_price") > 0) & (other > 0), F.abs(F.ln(F.col("_price") / other)))
+
+    moves = prices.select("id", "load_date", "_price", move(F.lag, -1).alias("_moved"),
+                          move(F.lead, 1).alias("actual"))
+    so_far = by_coin().rowsBetween(Window.unboundedPreceding, 0)
+    known = moves.select("id", "load_date", "_price", "actual", F.count("_moved").over(so_far).alias("_returns"),
+                         F.avg("_moved").over(so_far).alias("forecast"))
+    recent = F.col("load_date") > F.date_sub(F.lit(newest).cast("date"), forecast_days)
+    return (known.where(recent & (F.col("_price") > 0) & (F.col("_returns") >= min_returns))
+            .select(F.date_add("load_date", 1).alias("load_date"), "id", "forecast", "actual"))
+
+
 def rolling_volatility_30d(staging: DataFrame, days: int = 30, min_returns: int = 10) -> DataFrame:
     """Sample standard deviation of each coin's log returns over the last
     ``days`` calendar days, for every row that has a log return."""
@@ -329,6 +409,10 @@ market_cap_distribution_query = _q(market_cap_distribution)
 market_dominance_query = _q(market_dominance)
 listing_churn_query = _q(listing_churn)
 coin_name_history_query = _q(coin_name_history)
+dim_coin_history_query = _q(dim_coin_history)
+gap_filled_daily_prices_query = _q(gap_filled_daily_prices)
+market_dashboard_query = _q(market_dashboard)
+volatility_forecast_query = _q(volatility_forecast)
 daily_returns_query = _q(daily_returns)
 drawdown_from_peak_query = _q(drawdown_from_peak)
 new_all_time_highs_query = _q(new_all_time_highs)
@@ -400,6 +484,39 @@ SELECT id, version, symbol, name, valid_from, valid_to,
        version = max(version) OVER (PARTITION BY id) AS is_current FROM g
 """
 
+DIM_COIN_HISTORY_SQL = """
+WITH r AS (SELECT id, load_date, symbol, name, ath, atl,
+             lag(row(symbol, name, ath, atl)) OVER w IS DISTINCT FROM row(symbol, name, ath, atl) AS st
+           FROM market_snapshots WINDOW w AS (PARTITION BY id ORDER BY load_date)),
+v AS (SELECT *, CAST(count(*) FILTER (WHERE st) OVER (PARTITION BY id ORDER BY load_date) AS INTEGER) AS version
+      FROM r)
+SELECT id AS coin_id, version, any_value(symbol) AS symbol, any_value(name) AS name, any_value(ath) AS ath,
+       any_value(atl) AS atl, min(load_date) AS valid_from, max(load_date) AS valid_to,
+       version = max(version) OVER (PARTITION BY id) AS is_current
+FROM v GROUP BY id, version
+"""
+
+GAP_FILLED_DAILY_PRICES_SQL = """
+WITH span AS (SELECT id, min(load_date) AS a, max(load_date) AS b FROM market_snapshots GROUP BY id),
+cal AS (SELECT id, CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS load_date FROM span),
+priced AS (SELECT id, load_date, current_price FROM market_snapshots WHERE current_price IS NOT NULL)
+SELECT cal.load_date, cal.id, current_price AS price, priced.load_date AS price_date
+FROM cal ASOF LEFT JOIN priced ON cal.id = priced.id AND cal.load_date >= priced.load_date
+"""
+
+MARKET_DASHBOARD_SQL = """
+WITH l AS (SELECT max(load_date) AS d FROM market_snapshots),
+t AS (SELECT s.* FROM market_snapshots s, l WHERE load_date = d),
+old AS (SELECT id, arg_max(current_price, load_date) FILTER (WHERE load_date <= d - 7) AS b7,
+               arg_max(current_price, load_date) FILTER (WHERE load_date <= d - 30) AS b30
+        FROM market_snapshots, l WHERE current_price IS NOT NULL GROUP BY id)
+SELECT load_date, t.id AS coin_id, symbol, name, current_price AS price, market_cap,
+       CAST(market_cap AS DOUBLE) / nullif((SELECT sum(CAST(market_cap AS DOUBLE)) FROM t), 0) AS market_share,
+       CAST(current_price AS DOUBLE) / nullif(CAST(b7 AS DOUBLE), 0) - 1 AS change_7d,
+       CAST(current_price AS DOUBLE) / nullif(CAST(b30 AS DOUBLE), 0) - 1 AS change_30d
+FROM t LEFT JOIN old ON t.id = old.id
+"""
+
 DAILY_RETURNS_SQL = """
 SELECT load_date, id, prev_date, CAST(load_date - prev_date AS INTEGER) AS gap_days,
        CAST(current_price AS DOUBLE) / CAST(prev_price AS DOUBLE) - 1 AS ret

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketmart.plans import landing, marts, staging
 from marketmart.session import ensure_session
-from marketmart.sources import layers
+from marketmart.sources import layers, load_log
 from marketmart.sources import payloads as P
 
 
@@ -46,6 +46,20 @@ def catch_up_loads(spark: SparkSession, payloads: DataFrame, raw_root: str, stag
     return layer_day_counts(spark, raw_root, staging_root).checkpoint(eager=True)
 
 
+def load_with_log(spark: SparkSession, payloads: DataFrame, raw: DataFrame, raw_root: str, staging_root: str,
+                  log_path: str) -> DataFrame:
+    """Land ``payloads``, stage the pending days of ``raw``, and log every judged day.
+
+    Returns the log entries of this run; those of earlier runs stay in the log.
+    """
+    logged_at = staging.utc_now()
+    landed = landing.land_judged_days(spark, payloads, raw_root)
+    load_log.append_day_log(landed, "raw", log_path, logged_at)
+    staged = staging.stage_pending_days(spark, raw, staging_root)
+    load_log.append_day_log(staged.drop("rows").withColumnRenamed("appended", "rows"), "staging", log_path, logged_at)
+    return load_log.read_day_log(spark, log_path).where(F.col("logged_at") == F.lit(logged_at).cast("timestamp_ntz"))
+
+
 def daily_market_refresh(spark: SparkSession, payloads: DataFrame, raw_root: str,
                          staging_root: str, marts_root: str,
                          inserted_at: dt.datetime | None = None) -> DataFrame:

@@ -60,14 +60,15 @@ def _renamed(raw: DataFrame) -> tuple[dict[str, Column], list[str]]:
 
 
 def cast_to_staging(spark: SparkSession, raw: DataFrame, inserted_at: Column,
-                    strict: bool = True) -> DataFrame:
+                    strict: bool = True, keep_raw: bool = False) -> DataFrame:
     """Raw rows as the 34 typed staging columns.
 
     Measures become the DECIMAL(38,18) of the double's shortest round-trip
     text, ``market_cap_rank`` is rounded half away from zero to INT, ISO text
     becomes TIMESTAMP_NTZ, ``load_date`` a DATE, ``roi`` stays NULL and absent
     columns are NULL. ``strict`` raises on an uncastable value; otherwise the
-    row gets ``_bad = true`` and the value NULL.
+    row gets ``_bad = true`` and the value NULL. ``keep_raw`` adds the raw row as
+    the struct ``_raw``.
     """
     cols, problems = _renamed(raw)
     if problems and strict:
@@ -112,6 +113,8 @@ def cast_to_staging(spark: SparkSession, raw: DataFrame, inserted_at: Column,
         for flag in bad_flags:
             bad = bad | flag
         result.append(bad.alias("_bad"))
+    if keep_raw:
+        result.append(F.struct(*[raw[f"`{c}`"] for c in raw.columns]).alias("_raw"))
     return raw.select(*result)
 
 
@@ -231,9 +234,10 @@ def repeated_raw_rows(raw: DataFrame) -> DataFrame:
 # Staging loads ---------------------------------------------------------------
 
 def day_verdicts(typed: DataFrame) -> DataFrame:
-    """Per day of cast rows (with ``_bad``): row count and acceptance.
+    """Per day of cast rows (with ``_bad``): row count, acceptance and reason.
 
-    A day is rejected for a NULL id, an id seen twice or an uncastable value.
+    A day is rejected for a NULL id, an id seen twice or an uncastable value, and
+    ``reason`` names the first of these that applies.
     The per-(day, id) counts are combined map-side before the shuffle.
     """
     per_key = typed.groupBy("load_date", "id").agg(
@@ -243,9 +247,9 @@ def day_verdicts(typed: DataFrame) -> DataFrame:
         F.bool_or(F.col("id").isNull()).alias("null_id"),
         F.bool_or(F.col("id").isNotNull() & (F.col("n") > 1)).alias("repeated"),
         F.bool_or("bad").alias("bad"))
-    return per_day.select(
-        "load_date", "rows",
-        (~(F.col("null_id") | F.col("repeated") | F.col("bad"))).alias("accepted"))
+    reason = (F.when(F.col("null_id"), "null_id").when(F.col("repeated"), "repeated_id")
+              .when(F.col("bad"), "bad_value"))
+    return per_day.select("load_date", "rows", reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
 def stage_days(spark: SparkSession, raw: DataFrame, staging_root: str, days: list[dt.date],
@@ -258,7 +262,8 @@ def stage_days(spark: SparkSession, raw: DataFrame, staging_root: str, days: lis
     are written, so the next load repairs what a crash leaves half-written.
     """
     if not days:
-        return spark.createDataFrame([], "load_date date, accepted boolean, rows bigint, appended bigint")
+        return spark.createDataFrame([],
+                                     "load_date date, accepted boolean, rows bigint, appended bigint, reason string")
     shared_dir(spark)
     stamp = F.lit(inserted_at).cast("timestamp_ntz")
     typed = cast_to_staging(spark, raw.where(F.col("load_date").cast("date").isin(days)), stamp,
@@ -275,20 +280,32 @@ def stage_days(spark: SparkSession, raw: DataFrame, staging_root: str, days: lis
         layers.clear_staging_days(spark, staging_root, [r.load_date for r in staged_days(held).collect()])
     load_log.write_entries(verdicts, staging_root, "staged")
     return verdicts.select("load_date", "accepted", "rows",
-                           F.when(F.col("accepted"), F.col("rows")).otherwise(0).cast("bigint").alias("appended"))
+                           F.when(F.col("accepted"), F.col("rows")).otherwise(0).cast("bigint").alias("appended"),
+                           "reason")
 
 
-def stage_raw_days(spark: SparkSession, raw: DataFrame, staging_root: str,
-                   inserted_at: dt.datetime | None = None) -> DataFrame:
-    """Stage every pending raw day: those without staging rows, and those that an
-    earlier load left unfinished."""
-    ensure_session(spark)
-    inserted_at = inserted_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def pending_days(spark: SparkSession, raw: DataFrame, staging_root: str) -> list[dt.date]:
+    """Raw days without staging rows, and those that an earlier load left unfinished."""
     unfinished = load_log.unfinished_days(spark, staging_root)
     staging = layers.read_staging(spark, staging_root).where(~F.col("load_date").isin(unfinished))
-    pending = sorted(r.load_date for r in pending_load_dates(raw, staging)
-                     .select("load_date").collect())
-    return stage_days(spark, raw, staging_root, pending, inserted_at)
+    return sorted(r.load_date for r in pending_load_dates(raw, staging).select("load_date").collect())
+
+
+def stage_pending_days(spark: SparkSession, raw: DataFrame, staging_root: str,
+                       inserted_at: dt.datetime | None = None) -> DataFrame:
+    """Stage every pending raw day and say why any was rejected."""
+    ensure_session(spark)
+    return stage_days(spark, raw, staging_root, pending_days(spark, raw, staging_root), inserted_at or utc_now())
+
+
+def stage_raw_days(spark: SparkSession, raw: DataFrame, staging_root: str,
+                   inserted_at: dt.datetime | None = None) -> DataFrame:
+    """:func:`stage_pending_days` without the reasons."""
+    return stage_pending_days(spark, raw, staging_root, inserted_at).drop("reason")
 
 
 def stage_named_days(spark: SparkSession, raw: DataFrame, staging_root: str,
@@ -296,7 +313,7 @@ def stage_named_days(spark: SparkSession, raw: DataFrame, staging_root: str,
     """Stage exactly the named days; fail before writing if one is missing
     from raw or already staged."""
     ensure_session(spark)
-    inserted_at = inserted_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    inserted_at = inserted_at or utc_now()
     days = sorted(set(days))
     require_days_present(spark, raw, days, "raw")
     staging = layers.read_staging(spark, staging_root)
@@ -305,7 +322,7 @@ def stage_named_days(spark: SparkSession, raw: DataFrame, staging_root: str,
                     if r.load_date not in unfinished)
     if staged:
         raise ValueError(f"days already staged: {', '.join(map(str, staged))}")
-    return stage_days(spark, raw, staging_root, days, inserted_at)
+    return stage_days(spark, raw, staging_root, days, inserted_at).drop("reason")
 
 
 def date_range(first: dt.date, last: dt.date) -> list[dt.date]:

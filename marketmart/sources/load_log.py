@@ -38,6 +38,25 @@ def read_load_log(spark: SparkSession, staging_root: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(root)
 
 
+DAY_LOG_SCHEMA = ("layer string, load_date date, accepted boolean, rows bigint, reason string, "
+                  "logged_at timestamp_ntz")
+
+
+def append_day_log(report: DataFrame, layer: str, log_path: str, logged_at: dt.datetime) -> None:
+    """Add what one load did to each day (``load_date``, ``accepted``, ``rows``, ``reason``)
+    to the lasting log at ``log_path``; ``rows`` counts written rows."""
+    (report.select(F.lit(layer).alias("layer"), "load_date", "accepted", F.col("rows").cast("bigint").alias("rows"),
+                   "reason", F.lit(logged_at).cast("timestamp_ntz").alias("logged_at"))
+     .coalesce(1).write.mode("append").parquet(log_path))
+
+
+def read_day_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The entries of all runs."""
+    if not path_exists(spark, log_path):
+        return spark.createDataFrame([], DAY_LOG_SCHEMA)
+    return spark.read.schema(DAY_LOG_SCHEMA).parquet(log_path)
+
+
 def unfinished_days(spark: SparkSession, staging_root: str) -> list[dt.date]:
     """Days that a load began to write and did not finish."""
     last = read_load_log(spark, staging_root).groupBy("load_date").agg(F.max_by("state", "logged_at").alias("state"))

@@ -31,7 +31,7 @@ def test_documents_round_trip(spark, data_root):
 
 def test_odd_texts_and_random_access(spark):
     texts = ["It's  A test\x1cof., ,.x 1.5 a.b.", None, "", "é É. İ ΣΣ. K", "<|endoftext|>, <|ENDOFTEXT|>",
-             "word " * 9000, "\U0001f600‍　x", "..,, don't. we'LL, ", "a\x85b\x0bc"]
+             "word " * 9000, "\U0001f600‍　x", "..,, don't. we'LL, ", "a\x85b\x0bc", "new | words x|y || |z |"]
     rows = list(enumerate(texts))
     docs = spark.createDataFrame([(t, i, "x") for i, t in rows], "text string, doc_id long, start string")
     folder = new_run_dir(spark, "sequences")

@@ -1,11 +1,13 @@
 """Near-duplicate embeddings by search in a flat, robust-pruned neighbour graph.
 
-Vectors of one label are dealt to overlapping shards around sampled centres. On
-every shard a graph is built whose neighbour lists are pruned so that no
-neighbour hides behind a closer one; the lists of a vector from all its shards
-are united. A greedy search from the shard's medoid then finds each vector's
-surroundings, and goes on through the graph for as long as it meets vectors
-within range. Every link found is confirmed in double precision.
+Every vector lives in the shard of its nearest sampled centre, where a graph is
+built whose neighbour lists are pruned so that no neighbour hides behind a closer
+one. A vector searches all shards that can hold a vector within range of it, so
+a crowd may spread over any number of them. A greedy search from the shard's
+medoid finds its surroundings, and goes on through the graph for as long as it
+meets vectors within range. A part of the searches is audited against all pairs,
+which replace them where they missed links. Every link found is confirmed in
+double precision.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.llm.components import connected_components
@@ -23,10 +25,9 @@ from marketmart.sources.tables import read_table
 
 THRESHOLD = 0.98
 
-# Vectors for each centre, shards that a vector belongs to, and vectors from which a
-# crowded shard is split; then each part is searched by all vectors of the shard.
+# Vectors for each centre, and vectors from which a crowded shard is split; then each
+# part is searched by all vectors that search the shard, so many of them at a time.
 SHARD_VECTORS = 1000
-OVERLAP = 3
 LARGEST_SHARD = 4000
 
 NEIGHBOURS = 16
@@ -38,6 +39,10 @@ BEAM = 24
 # Pairs of query and vector that are compared in one step of a walk.
 STEP_PAIRS = 200_000
 
+# One of so many searches is audited, and this part of its links must have been found.
+AUDITED = 8
+LEAST_RECALL = 0.99
+
 VECTOR = "id long, label string, copies long, vector binary"
 
 
@@ -141,51 +146,65 @@ def _unit(buffers: pd.Series) -> np.ndarray:
 
 
 def _build(shard: pd.DataFrame) -> pd.DataFrame:
-    ids = shard.id.to_numpy()
     lists = robust_prune(_unit(shard.vector).astype(np.float32))
-    return pd.DataFrame({"id": ids, "near": [ids[row[row >= 0]] for row in lists]})
+    # Links of both directions keep vectors reachable; a crowd's hub keeps a bounded list.
+    both = [row[row >= 0].tolist() for row in lists]
+    for k, near in enumerate(lists):
+        for j in near[near >= 0].tolist():
+            if len(both[j]) < LONGEST_LIST and k not in both[j]:
+                both[j].append(k)
+    ids = shard.id.to_numpy()
+    return shard.assign(near=[ids[near] for near in both])
+
+
+def audited_search(queries: np.ndarray, vectors: np.ndarray, graph: np.ndarray, threshold: float) -> list[np.ndarray]:
+    """Members within range of every query: by walks or, where those miss too many, by all pairs.
+
+    A walk looks at the neighbours of every member within range. In a crowd that
+    is more work than to compare all pairs, so there no walk is tried.
+    """
+    there = np.count_nonzero(queries[::AUDITED] @ vectors.T >= threshold)
+    if there * NEIGHBOURS < len(queries[::AUDITED]) * len(vectors):
+        found = range_search(queries, vectors, graph, threshold)
+        if sum(map(len, found[::AUDITED])) >= LEAST_RECALL * there:
+            return found
+    return [np.flatnonzero(row) for row in queries @ vectors.T >= threshold]
 
 
 def _search(threshold: float):
     def search(shard: pd.DataFrame) -> pd.DataFrame:
-        ids, exact = shard.id.to_numpy(), _unit(shard.vector)
-        nodes = np.flatnonzero(shard.node)
-        if not len(nodes):
+        """Links between the shard's nodes and the other rows, which are its queries."""
+        nodes, queries = shard[shard.node], shard[~shard.node]
+        if not len(nodes) or not len(queries):
             return pd.DataFrame({"a": [], "b": [], "n": []}, dtype="int64")
-        place = {int(i): k for k, i in enumerate(ids[nodes])}
-        lists = [[place[j] for j in near if j in place] for near in shard.near.iloc[nodes]]
-        # Links of both directions keep vectors reachable; a crowd's hub keeps a bounded list.
-        both = [set(near) for near in lists]
-        for k, near in enumerate(lists):
-            for j in near:
-                if len(both[j]) < LONGEST_LIST:
-                    both[j].add(k)
-        graph = np.full((len(nodes), max(1, max(map(len, both)))), -1, np.int32)
-        for k, near in enumerate(both):
-            graph[k, :len(near)] = list(near)
-        members = exact[nodes]
-        found = range_search(exact.astype(np.float32), members.astype(np.float32), graph, threshold - 1e-4)
-        home, copies = shard.home.to_numpy()[nodes], shard.copies.to_numpy()[nodes]
-        links, counts = [], []
-        label = {int(i): int(i) for i in ids}
-
-        def root(i: int) -> int:
-            while label[i] != i:
-                label[i] = label[label[i]]
-                i = label[i]
-            return i
-
-        for q, near in enumerate(found):
-            near = near[members[near] @ exact[q] >= threshold]
-            near = near[ids[nodes[near]] != ids[q]]
-            counts.append(int(copies[near[home[near]]].sum()))
-            for other in ids[nodes[near]].tolist():
-                a, b = root(int(ids[q])), root(other)
-                if a != b:
-                    label[max(a, b)] = min(a, b)
-                    links.append((int(ids[q]), other))
-        return pd.DataFrame({"a": np.r_[ids, [a for a, _ in links]], "b": np.r_[ids, [b for _, b in links]],
-                             "n": np.r_[counts, np.zeros(len(links), int)]}, dtype="int64")
+        ids, copies, members = nodes.id.to_numpy(), nodes.copies.to_numpy(), _unit(nodes.vector)
+        place = {i: k for k, i in enumerate(ids.tolist())}
+        graph = np.full((len(nodes), max(1, max(map(len, nodes.near)))), -1, np.int32)
+        for k, near in enumerate(nodes.near):
+            graph[k, :len(near)] = [place[i] for i in near.tolist()]
+        single, counts = members.astype(np.float32), np.zeros(len(nodes), np.int64)
+        group = np.arange(len(nodes))  # nodes of one number are linked already
+        links = []
+        for low in range(0, len(queries), 512):
+            block = queries.iloc[low:low + 512]
+            exact = _unit(block.vector)
+            found = audited_search(exact.astype(np.float32), single, graph, threshold - 1e-4)
+            for own, own_copies, visits, vector, near in zip(block.id, block.copies, block.visits, exact, found):
+                near = near[members[near] @ vector >= threshold]
+                near = near[ids[near] != own]
+                if not len(near):
+                    continue
+                # A vector of another shard is not searched for from here, so its links count for both.
+                if visits:
+                    counts[near] += own_copies
+                groups, first = np.unique(group[near], return_index=True)
+                links.append((own, own, copies[near].sum()))
+                links += [(own, other, 0) for other in ids[near[first]]]
+                if len(groups) > 1:
+                    group[np.isin(group, groups)] = groups[0]
+        linked = np.flatnonzero(counts)
+        links += zip(ids[linked], ids[linked], counts[linked])
+        return pd.DataFrame(links, columns=["a", "b", "n"], dtype="int64")
     return search
 
 
@@ -228,26 +247,51 @@ def near_vector_components(spark: SparkSession, vectors: DataFrame, threshold: f
     centres = {label: (part.id.to_numpy(), _unit(part.vector)) for label, part in centres.groupby("label")}
     shared = spark.sparkContext.broadcast(centres)
 
+    reach = float(np.sqrt(max(0.0, 2 - 2 * threshold)))  # the largest distance of a link
+
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for label, part in batch.groupby("label"):
-                names, places = shared.value.get(label, (np.array([-1]), np.ones((1, 1))))
-                near = _unit(part.vector) @ places.T if label in shared.value else np.ones((len(part), 1))
-                order = np.argsort(-near, axis=1, kind="stable")[:, :OVERLAP]
-                for k in range(order.shape[1]):
-                    yield part.assign(centre=names[order[:, k]], home=k == 0)
+                if label not in shared.value:
+                    yield part.assign(home=-1, shards=[[-1]] * len(part))
+                    continue
+                names, places = shared.value[label]
+                for low in range(0, len(part), 1000):
+                    rows = part.iloc[low:low + 1000]
+                    near = _unit(rows.vector) @ places.T
+                    home = near.argmax(axis=1)
+                    # A vector on the other side of the plane between two centres is no nearer than the
+                    # plane. Of two shards only the vectors of the later one search the earlier one.
+                    apart = np.sqrt(np.clip(2 - 2 * places[home] @ places.T, 0, None))
+                    reached = near[np.arange(len(rows)), home][:, None] - near <= reach * apart + 1e-6
+                    reached &= np.arange(len(names)) <= home[:, None]
+                    yield rows.assign(home=names[home], shards=[names[r] for r in reached])
 
     placed = distinct.select("id", "label", "copies", "vector").mapInPandas(
-        assign, VECTOR + ", centre long, home boolean").checkpoint()
-    sizes = placed.groupBy("label", "centre").agg(F.ceil(F.count("*") / LARGEST_SHARD).cast("int").alias("parts"))
-    placed = placed.join(sizes, ["label", "centre"]).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-
-    lists = placed.groupBy("label", "centre", "part").applyInPandas(_build, "id long, near array<long>")
-    united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    searched = (placed.withColumn("own", F.col("part"))
-                .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-                .withColumn("node", F.col("part") == F.col("own")).join(united, "id"))
-    links = (searched.groupBy("label", "centre", "part")
+        assign, VECTOR + ", home long, shards array<long>").checkpoint()
+    visits = placed.select("label", "home", F.explode("shards").alias("centre"))
+    sizes = F.broadcast(visits.groupBy("label", "centre").agg(
+        F.ceil(F.count_if(F.col("home") == F.col("centre")) / LARGEST_SHARD).cast("int").alias("parts"),
+        F.ceil(F.count("*") / LARGEST_SHARD).cast("int").alias("blocks")).checkpoint())
+
+    def numbers(column: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(column) - 1))
+
+    nodes = (placed.withColumn("centre", F.col("home")).join(sizes, ["label", "centre"])
+             .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+             .select("id", "label", "copies", "vector", "centre", "part", "blocks")
+             .groupBy("label", "centre", "part")
+             .applyInPandas(_build, VECTOR + ", centre long, part int, blocks int, near array<long>")
+             .withColumn("block", numbers("blocks")))
+    queries = (placed.withColumn("centre", F.explode("shards")).join(sizes, ["label", "centre"])
+               .withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.col("blocks")).cast("int"))
+               .withColumn("part", numbers("parts")))
+    searched = (nodes.select("id", "label", "copies", "vector", "centre", "part", "block", "near",
+                             F.lit(True).alias("node"), F.lit(False).alias("visits"))
+                .union(queries.select("id", "label", "copies", "vector", "centre", "part", "block",
+                                      F.lit(None).cast("array<long>").alias("near"), F.lit(False).alias("node"),
+                                      (F.col("home") != F.col("centre")).alias("visits"))))
+    links = (searched.groupBy("label", "centre", "part", "block")
              .applyInPandas(_search(threshold), "a long, b long, n long").checkpoint())
 
     counts = links.where("a = b").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))

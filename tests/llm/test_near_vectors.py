@@ -2,6 +2,7 @@ import os
 
 import numpy as np
 
+from marketmart.llm import near_vectors as nv
 from marketmart.llm.near_vectors import near_vector_components, near_vectors
 from marketmart.sources.tables import read_table
 
@@ -49,3 +50,22 @@ def test_crowded_and_odd_vectors(spark):
     frame = spark.createDataFrame(data, "vec_id long, embedding array<double>, label int, component_id string")
     assert audit(frame.collect(), near_vector_components(spark, frame).collect()) >= 0.95
     assert near_vector_components(spark, frame.limit(0)).collect() == []
+
+
+def test_a_crowd_over_many_shards_keeps_its_links(spark, monkeypatch):
+    monkeypatch.setattr(nv, "SHARD_VECTORS", 40)
+    rng = np.random.default_rng(6)
+    base = rng.normal(size=16)
+    data = [(i, (base + rng.normal(size=16) * 0.1).tolist(), 1) for i in range(800)]
+    frame = spark.createDataFrame(data + [(900, data[0][1], 1)], "vec_id long, embedding array<double>, label int")
+    out = near_vector_components(spark, frame).collect()
+    assert audit(frame.collect(), out) >= 0.99
+    assert len({r.component_id for r in out if r.n_links}) == 1
+
+
+def test_missed_links_are_found_by_all_pairs():
+    v = np.random.default_rng(7).normal(size=(50, 8)).astype(np.float32)
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    # A graph without any edge: a walk sees nothing but its start.
+    found = nv.audited_search(v, v, np.full((50, 1), -1, np.int32), 0.98)
+    assert [f.tolist() for f in found] == [[i] for i in range(50)]

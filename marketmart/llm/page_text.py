@@ -46,7 +46,8 @@ CLOSES = {tag: (frozenset(["p"]), frozenset("button td th li table".split())) fo
 }
 
 MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>)""", re.S)
-INVISIBLE = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden|type\s*=\s*["']?hidden""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'][^\s>]*)))?""")
+COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 # Columns are padded up to this width; longer cells stand as they are.
@@ -65,6 +66,23 @@ class Element:
         self.items = 0
 
 
+def invisible(attributes: str) -> bool:
+    """Whether an element's own attributes hide it: ``hidden``, or its style's display or visibility."""
+    if "hidden" not in (lower := attributes.lower()) and "style" not in lower:
+        return False
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(attributes):
+        found.setdefault(name.lower(), "".join(values))  # of a repeated attribute the first one counts
+    style: dict[str, tuple[bool, str]] = {}
+    for declaration in COMMENT.sub("", html.unescape(found.get("style", "")).lower()).split(";"):
+        name, _, value = declaration.partition(":")
+        value, mark, _ = value.partition("!")
+        if bool(mark) >= style.get(name.strip(), (False, ""))[0]:
+            style[name.strip()] = (bool(mark), value.strip())
+    return ("hidden" in found or style.get("display", (False, ""))[1] == "none"
+            or style.get("visibility", (False, ""))[1] == "hidden")
+
+
 def lay_out(parts: list) -> str:
     """Join inline texts into lines, and blocks with the larger of their spacings."""
     out, line, due = [], [], 0
@@ -170,7 +188,7 @@ def visible_text(page: str | None) -> str:
             if depth and stack[depth].tag in closed:
                 while len(stack) > depth:
                     pop()
-        hidden = stack[-1].hidden or tag in HIDDEN or bool(attributes and INVISIBLE.search(attributes))
+        hidden = stack[-1].hidden or tag in HIDDEN or bool(attributes and invisible(attributes))
         if tag in VOID:
             if tag == "br" and not hidden:
                 stack[-1].parts.append(LINE_BREAK)

@@ -16,6 +16,9 @@ from marketmart.llm.page_text import extract_text, visible_page_text, visible_te
     ("a<!-- b --><? c ?><!d>e < f <g", "ae < f <g"),
     ("<pre>\n a\n  b</pre>c", " a\n  b\n\nc"),
     ("<p title='>'>quoted</p></div></b>", "quoted"),
+    ('<body style="overflow: hidden !important"><p title="The hidden cost of tea">a<b class="flex hidden md:block">b</b>', "ab"),
+    ("<i data-x='display:none'>a</i><i HIDDEN=''>b</i><i style='color:red;VISIBILITY : hidden!important'>c</i>"
+     "<i style='display:none;display:block'>d</i><i type=hidden>e</i><i id=x hidden>f</i>", "ade"),
 ])
 def test_layout(page, text):
     assert visible_text(page) == text

@@ -22,7 +22,11 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements whose contents are no markup, and those that show nothing.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 HIDDEN = frozenset("head script style title template noscript iframe noembed noframes datalist object audio "
-                   "video canvas svg math".split())
+                   "video canvas".split())
+# In drawings and formulas, elements that describe or define what is shown elsewhere.
+UNDRAWN = frozenset("desc defs metadata symbol clippath mask pattern marker annotation annotation-xml".split())
+# An open head ends before any other start tag, and before text.
+IN_HEAD = frozenset("head base basefont bgsound link meta title noscript noframes style script template".split())
 # Blocks with the number of line breaks around them.
 BLOCKS = dict.fromkeys("html body address article aside center details dialog dd div dt fieldset figcaption figure "
                        "footer form header hgroup legend li main nav option section summary table tbody tfoot thead "
@@ -57,10 +61,11 @@ LINE_BREAK = (0, "")
 
 
 class Element:
-    __slots__ = ("tag", "hidden", "parts", "rows", "items")
+    __slots__ = ("tag", "hidden", "drawn", "parts", "rows", "items")
 
-    def __init__(self, tag: str, hidden: bool):
+    def __init__(self, tag: str, hidden: bool, drawn: bool = False):
         self.tag, self.hidden = tag, hidden
+        self.drawn = drawn  # whether its contents belong to a drawing or formula
         self.parts: list = []  # inline texts, and blocks as (line breaks around, text)
         self.rows: list[list[str]] = []
         self.items = 0
@@ -165,6 +170,8 @@ def visible_text(page: str | None) -> str:
     while True:
         found = MARKUP.search(page, at)
         text = page[at:found.start() if found else len(page)]
+        if stack[-1].tag == "head" and text.strip():
+            pop()
         if text and not stack[-1].hidden:
             stack[-1].parts.append(html.unescape(text) if "&" in text else text)
         if not found:
@@ -180,6 +187,8 @@ def visible_text(page: str | None) -> str:
                     pop()
                 pop()
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            pop()
         if tag in CLOSES:
             closed, limits = CLOSES[tag]
             depth = len(stack) - 1
@@ -188,7 +197,13 @@ def visible_text(page: str | None) -> str:
             if depth and stack[depth].tag in closed:
                 while len(stack) > depth:
                     pop()
-        hidden = stack[-1].hidden or tag in HIDDEN or bool(attributes and invisible(attributes))
+        drawn = stack[-1].drawn or tag in ("svg", "math")
+        hidden = (stack[-1].hidden or tag in HIDDEN or drawn and tag in UNDRAWN
+                  or bool(attributes and invisible(attributes)))
+        if drawn and tag == "text" and not hidden:
+            stack[-1].parts.append(" ")  # each text of a drawing has a place of its own
+        if drawn and attributes.endswith("/"):
+            continue
         if tag in VOID:
             if tag == "br" and not hidden:
                 stack[-1].parts.append(LINE_BREAK)
@@ -197,7 +212,7 @@ def visible_text(page: str | None) -> str:
             continue
         if tag == "tr" and not hidden and (table := nearest(("table",))) is not None:
             table.rows.append([])
-        stack.append(Element(tag, hidden))
+        stack.append(Element(tag, hidden, drawn and tag != "foreignobject"))
         if tag in RAW:
             last = re.compile(rf"</{re.escape(tag)}", re.I).search(page, at)
             raw = page[at:last.start() if last else len(page)]

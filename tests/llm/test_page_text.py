@@ -17,6 +17,10 @@ from marketmart.llm.page_text import extract_text, visible_page_text, visible_te
     ("<pre>\n a\n  b</pre>c", " a\n  b\n\nc"),
     ("<p title='>'>quoted</p></div></b>", "quoted"),
     ('<body style="overflow: hidden !important"><p title="The hidden cost of tea">a<b class="flex hidden md:block">b</b>', "ab"),
+    ("<head><title>T</title><meta name=a>\n<p>text", "text"), ("<html><head><style>a</style>text<p>b", "text\n\nb"),
+    ("<head><script>a</script><noscript><img></noscript></head><body>b", "b"),
+    ("a <svg><title>t</title><defs/><desc>d</desc><defs><text>e</text></defs><text>one</text><text>two</text></svg>", "a one two"),
+    ("<math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math> b", "x=1 b"),
     ("<i data-x='display:none'>a</i><i HIDDEN=''>b</i><i style='color:red;VISIBILITY : hidden!important'>c</i>"
      "<i style='display:none;display:block'>d</i><i type=hidden>e</i><i id=x hidden>f</i>", "ade"),
 ])

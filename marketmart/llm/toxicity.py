@@ -58,9 +58,14 @@ def core(token: str) -> str:
 
 @dataclass
 class Lexicon:
-    """Trie of terms with their weights; a term ending in * stands for a word's beginning."""
+    """Terms with their weights, and a trie of all words whose misspellings count.
+
+    A term ending in * stands for a word's beginning. It covers the exact forms of
+    a word, but no misspelled one, so the trie needs each form.
+    """
 
     weights: dict[str, float]
+    forms: dict[str, float]
     ordinary: frozenset = frozenset()  # words that clean documents use, though they resemble terms
     trie: dict = field(default_factory=dict)
     known: set = field(default_factory=set)
@@ -69,7 +74,7 @@ class Lexicon:
     def __post_init__(self) -> None:
         self.stems = {t[:-1]: w for t, w in self.weights.items() if t.endswith("*")}
         self.words = {t: w for t, w in self.weights.items() if not t.endswith("*")}
-        for term in (t for t in self.words if len(t) > 4):
+        for term in (t for t in self.forms if len(t) > 4):
             node = self.trie
             for letter in term:
                 node = node.setdefault(letter, {})
@@ -77,7 +82,7 @@ class Lexicon:
         # One edit leaves the first or the second half of a term as it is. Of each half:
         # the lengths of its terms, as bits.
         self.starts, self.ends = {}, {}
-        for term in (t for t in self.words if len(t) > 4):
+        for term in (t for t in self.forms if len(t) > 4):
             half = len(term) // 2
             for side, part in ((self.starts, term[:half]), (self.ends, term[half:])):
                 side[part] = side.get(part, 0) | 1 << len(term)
@@ -114,7 +119,7 @@ class Lexicon:
             for letter, below in node.items():
                 if letter == "":
                     if state[-1] <= 1:
-                        best = max(best, self.words[below])
+                        best = max(best, self.forms[below])
                     continue
                 row = [state[0] + 1]
                 for i, own in enumerate(word):
@@ -245,7 +250,8 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> Tox
              .where(F.col("weight") > float(np.log(TERM_LIFT)))
              .orderBy(F.desc(F.col("weight") * F.sqrt("toxic")), "term").limit(TERMS).toPandas())
     weights = _closed(terms)
-    lexicon = Lexicon(weights)
+    forms = {t: w for t, w in zip(terms.term, terms.weight) if not t.endswith("*")}
+    lexicon = Lexicon(weights, forms)
 
     def resembling(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -254,7 +260,7 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> Tox
             yield pd.DataFrame({"word": list(words)}, dtype=object)
 
     ordinary = train.where("toxic = 0").mapInPandas(resembling, "word string").distinct().toPandas().word
-    lexicon = Lexicon(weights, frozenset(ordinary))
+    lexicon = Lexicon(weights, forms, frozenset(ordinary))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -32,3 +32,15 @@ def test_misspelling_quotation_and_odd_rows(spark):
     assert toxicity.score_toxicity(spark, odd.limit(0), model).collect() == []
     empty = toxicity.fit_toxicity(spark, docs, labels.limit(0))
     assert toxicity.score_toxicity(spark, docs, empty).where("predicted = 1").count() == 0
+
+
+def test_misspelling_of_a_word_with_several_forms(spark):
+    # Made-up sentences with forms of a mild insult stand for toxic documents.
+    forms = ["idiot", "idiots", "idiotic"]
+    lines = [(i, f"what {forms[i // 2 % 3]} talk number {i}" if i % 2 else f"what oak talk number {i}", i % 2)
+             for i in range(300)]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in lines], "doc_id long, text string")
+    model = toxicity.fit_toxicity(spark, docs, spark.createDataFrame([(i, y) for i, _, y in lines], "doc_id long, toxic int"))
+    assert "idiot" not in model.lexicon.weights and model.lexicon.exact("idiotically") > 0
+    assert all(model.lexicon.misspelled(w) > 0 for w in ("idjot", "idot", "idjots", "idjotic"))
+    assert model.score(["what an idjot"])[0] > 0.5 > model.score(["what an oak"])[0]

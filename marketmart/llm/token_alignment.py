@@ -36,8 +36,11 @@ PIECE_TOKENIZER = "piece_bpe_32k.model"
 # most as many such pairs as the share's inverse, so they may go to every task.
 FREQUENT_SHARE = 1 / 65_536
 
-# Characters of words whose alignment a Python worker remembers.
-REMEMBERED_CHARACTERS = 20_000_000
+# Words whose ids a Python worker remembers; the memory is emptied beyond it.
+REMEMBERED_WORDS = 500_000
+
+# New words are encoded so many at a time, as one text.
+WORDS_PER_TEXT = 5_000
 
 ROW_SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, "
               "regular binary, irregular array<long>")
@@ -62,10 +65,11 @@ def _byte_characters() -> dict[str, int]:
 
 
 class WordAligner:
-    """Aligns texts word by word and remembers the words.
+    """Encodes texts with both tokenizers and aligns their ids.
 
     A word is what follows a space up to the next space that has no white space
-    before it. No token of either vocabulary reaches across such a place.
+    before it. No token of either vocabulary reaches across such a place, so a
+    text's ids are those of its words, which a worker remembers.
     """
 
     def __init__(self, file_a: str, file_b: str):
@@ -75,65 +79,77 @@ class WordAligner:
         self.b = sentencepiece.SentencePieceProcessor(model_file=file_b)
         byte_of = _byte_characters()
         entries = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
-        self.bytes_a = [bytes(map(byte_of.get, e)) if all(c in byte_of for c in e) else e.encode() for e in entries]
-        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
+        bytes_a = [bytes(map(byte_of.get, e)) if all(c in byte_of for c in e) else e.encode() for e in entries]
+        bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
+                   for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         # Where bytes have both a piece and a byte id, the encoder prefers the piece.
-        ids_b = {piece: i for i, piece in enumerate(self.bytes_b) if self.b.is_byte(i)}
-        ids_b |= {piece: i for i, piece in enumerate(self.bytes_b) if not self.b.is_byte(i)}
-        self.same = np.array([ids_b.get(piece, -1) for piece in self.bytes_a], np.int64)
+        ids_b = {piece: i for i, piece in enumerate(bytes_b) if self.b.is_byte(i)}
+        ids_b |= {piece: i for i, piece in enumerate(bytes_b) if not self.b.is_byte(i)}
+        self.same = np.array([ids_b.get(piece, -1) for piece in bytes_a], np.int64)
+        self.bytes_a, self.bytes_b = np.array(bytes_a, object), np.array(bytes_b, object)
+        self.length_a, self.length_b = (np.array(list(map(len, x))) for x in (bytes_a, bytes_b))
+        # Ids as text, first within a group and then at the end of its half.
+        self.text_a = np.array([f"{i}{end}" for end in ",|" for i in range(len(bytes_a))], object)
+        self.text_b = np.array([f"{i}{end}" for end in ",;" for i in range(len(bytes_b))], object)
         self.space_b = self.b.piece_to_id("▁")
-        self.known: dict[str, tuple[str, bytes, int, int] | None] = {}
-        self.characters = 0
-
-    def _align(self, word: str, a: list[int], b: list[int]) -> tuple[str, bytes, int, int] | None:
-        """Groups as text, linked pairs as ``a * len(B) + b``, and both lengths; None if bytes differ."""
-        whole = f" {word}".encode()
-        if b"".join([self.bytes_a[i] for i in a]) != whole or b"".join([self.bytes_b[i] for i in b]) != whole:
-            return None
-        ends_b, end = {}, 0
-        for j, i in enumerate(b):
-            end += len(self.bytes_b[i])
-            ends_b[end] = j
-        groups, links, end, from_a, from_b = [], [], 0, 0, 0
-        for k, i in enumerate(a):
-            end += len(self.bytes_a[i])
-            j = ends_b.get(end)
-            if j is not None:
-                groups.append(f"{','.join(map(str, a[from_a:k + 1]))}|{','.join(map(str, b[from_b:j + 1]))}")
-                links.append(i * len(self.bytes_b) + b[j])
-                from_a, from_b = k + 1, j + 1
-        return ";".join(groups), np.array(links, np.int64).tobytes(), len(a), len(b)
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        ids_a = [e.ids for e in self.a.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)]
+    def _encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of a space and ``text``; None if a tokenizer doesn't keep its bytes."""
+        a = np.array(self.a.encode(f" {text}", add_special_tokens=False).ids, np.uint32)
         # The encoder of B adds the space itself, but not to an empty text.
-        ids_b = [ids if word else [self.space_b] for word, ids in zip(words, self.b.encode(words, num_threads=1))]
-        self.known.update((w, self._align(w, a, b)) for w, a, b in zip(words, ids_a, ids_b))
-        self.characters += sum(map(len, words))
+        b = np.array(self.b.encode(text) if text else [self.space_b], np.uint32)
+        whole = f" {text}".encode()
+        return (a, b) if b"".join(self.bytes_a[a]) == whole == b"".join(self.bytes_b[b]) else None
 
-    def align(self, texts: list[str | None]) -> list[tuple | None]:
-        """For each text its groups, links, and numbers of A ids, B ids and groups.
+    def _learn(self, words: list[str]) -> None:
+        """Encode many words as one text, and one by one where that isn't possible."""
+        joined = [w for w in words if w and not w[-1].isspace()]
+        found = self._encode(" ".join(joined)) if joined else None
+        if found:
+            ends = np.cumsum([len(w.encode()) + 1 for w in joined])
+            halves = []
+            for ids, length in zip(found, (self.length_a, self.length_b)):
+                cuts = (np.searchsorted(np.cumsum(length[ids]), ends, "right") * ids.itemsize).tolist()
+                data = ids.tobytes()
+                halves.append([data[low:high] for low, high in zip([0, *cuts], cuts)])
+            self.known.update(zip(joined, zip(*halves)))
+        for word in words:
+            if word not in self.known:
+                found = self._encode(word)
+                self.known[word] = found and (found[0].tobytes(), found[1].tobytes())
+
+    def align(self, texts: list[str | None]) -> Iterator[tuple[str, np.ndarray, np.ndarray, int, int] | None]:
+        """For each text its groups, the linked A and B ids, and the numbers of A and B ids.
 
         None stands for a text that is missing or empty, or whose tokens don't
         hold exactly its bytes.
         """
         split = [_words(t) if t else [] for t in texts]
-        if self.characters > REMEMBERED_CHARACTERS:
-            self.known, self.characters = {}, 0
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known.clear()
         new = list(set().union(*split).difference(self.known))
-        if new:
-            self._learn(new)
-        found = []
+        for low in range(0, len(new), WORDS_PER_TEXT):
+            self._learn(new[low:low + WORDS_PER_TEXT])
         for words in split:
             parts = [self.known[w] for w in words]
-            if not parts or None in parts:
-                found.append(None)
-                continue
-            groups, links, n_a, n_b = zip(*parts)
-            links = np.frombuffer(b"".join(links), np.int64)
-            found.append((";".join(groups), links, sum(n_a), sum(n_b), len(links)))
-        return found
+            if parts and None not in parts:
+                a, b = (np.frombuffer(b"".join(ids), np.uint32) for ids in zip(*parts))
+                yield self._groups(a, b)
+            else:
+                yield None
+
+    def _groups(self, a: np.ndarray, b: np.ndarray) -> tuple[str, np.ndarray, np.ndarray, int, int]:
+        ends_a, ends_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
+        is_end = np.zeros((2, ends_a[-1] + 1), bool)
+        is_end[0, ends_a] = is_end[1, ends_b] = True
+        last_a, last_b = is_end[1, ends_a], is_end[0, ends_b]
+        # Each group's A ids stand before its B ids.
+        until_a, until_b = (np.r_[0, np.flatnonzero(last) + 1] for last in (last_a, last_b))
+        texts = np.empty(len(a) + len(b), object)
+        texts[np.arange(len(a)) + until_b[np.cumsum(last_a) - last_a]] = self.text_a[a + last_a * len(self.bytes_a)]
+        texts[np.arange(len(b)) + until_a[np.cumsum(last_b) - last_b + 1]] = self.text_b[b + last_b * len(self.bytes_b)]
+        return "".join(texts.tolist())[:-1], a[last_a], b[last_b], len(a), len(b)
 
 
 _RUN = re.compile(r"(?:^|\s) ")
@@ -164,11 +180,10 @@ def _align_rows(file_a: str, file_b: str):
                     if found is None:
                         rows.append((0, 0, 0, "", b"", []))
                         continue
-                    groups, links, n_a, n_b, n = found
-                    ids_a, ids_b = np.divmod(links, size_b)
-                    same = words.same[ids_a] == ids_b
-                    rows.append((n_a, n_b, n, hashlib.sha256(groups.encode()).hexdigest(),
-                                 ids_a[same].astype("<u4").tobytes(), links[~same]))
+                    groups, a, b, n_a, n_b = found
+                    same = words.same[a] == b
+                    rows.append((n_a, n_b, len(a), hashlib.sha256(groups.encode()).hexdigest(),
+                                 a[same].astype("<u4").tobytes(), a[~same].astype(np.int64) * size_b + b[~same]))
                 out = pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "groups_sha256", "regular", "irregular"])
                 out.insert(0, "doc_id", part.doc_id.array)
                 yield out

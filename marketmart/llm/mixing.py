@@ -130,6 +130,8 @@ def _drawn_slots(spark: SparkSession, sources: DataFrame, seed: int) -> DataFram
     wanted = broadcast_checked(sources.select("number", "slots"))
     drawn = (counts.withColumn("first", F.coalesce(F.sum("blocks").over(before), F.lit(0))).join(wanted, "number")
              .withColumn("end", F.least(F.col("first") + F.col("blocks"), F.col("slots"))).where("first < end")
+             # Few rows become many slots, so they must not share a task for their small size.
+             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard", "number")
              .select("shard", "number", F.explode(F.sequence("first", F.col("end") - 1)).alias("slot")))
     missing = (sources.join(counts.groupBy("number").agg(F.sum("blocks").alias("first")), "number", "left")
                .withColumn("first", F.coalesce("first", F.lit(0))).where("first < slots")

@@ -15,14 +15,17 @@ STAGING_VIEW = "staging.stg_markets"
 
 
 def rebuild_table(df: DataFrame, name: str, partition_by: str | None = None) -> None:
-    """Replace all rows of the catalog table ``name``, which is created when absent."""
+    """Replace all rows of the catalog table ``name``, which is created when absent.
+
+    Partitions without new rows go too."""
     spark = df.sparkSession
     if partition_by:
         df = df.select(*[c for c in df.columns if c != partition_by], partition_by)
     if not spark.catalog.tableExists(name):
         empty = df.limit(0).write.format("parquet")
         (empty.partitionBy(partition_by) if partition_by else empty).saveAsTable(name)
-    df.write.insertInto(name, overwrite=True)
+    with layers.whole_table_overwrites(spark):
+        df.write.insertInto(name, overwrite=True)
 
 
 def publish_warehouse(spark: SparkSession, staging: DataFrame, warehouse_root: str) -> DataFrame:

@@ -40,8 +40,9 @@ def materialize_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
 
 
 def materialize_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Fully rebuild a mart table at ``path``."""
-    writer = df.write.mode("overwrite").option("maxRecordsPerFile", layers.MAX_RECORDS_PER_FILE)
+    """Fully rebuild a mart table at ``path``; partitions without new rows go too."""
+    writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+              .option("maxRecordsPerFile", layers.MAX_RECORDS_PER_FILE))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

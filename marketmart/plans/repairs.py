@@ -112,24 +112,22 @@ def rescue_rejected_days(spark: SparkSession, raw: DataFrame, staging_root: str,
     return report
 
 
-def restage_corrected_days(spark: SparkSession, raw: DataFrame, staging_root: str,
+def restage_corrected_days(spark: SparkSession, raw: DataFrame, table: str,
                            days: list[dt.date] | None = None, inserted_at: dt.datetime | None = None) -> DataFrame:
     """Replace staged days that differ from their raw rows, and count the differences.
 
-    ``days`` defaults to all days in both layers. A day that the staging load would
-    reject keeps its rows. Days are replaced whole; one that a crash interrupted is
-    named in the load log, and the next run writes it anew.
+    ``table`` is the staging table in the catalog, as :func:`layers.create_layers`
+    makes it. ``days`` defaults to all days in both layers. A day that the staging
+    load would reject keeps its rows. A crash leaves every day as it was or
+    wholly replaced, and the next run finds those that still differ.
     """
     ensure_session(spark)
     shared_dir(spark)
-    staging = layers.read_staging(spark, staging_root)
-    unfinished = load_log.unfinished_days(spark, staging_root)
+    staging = spark.table(table).select(*schemas.STAGING_COLUMNS)
     if days is None:
         in_raw = raw_days(raw).select("load_date").distinct()
-        wanted = F.col("load_date").isin(unfinished)
-        staged = staging.select("load_date").distinct().withColumn("_staged", F.lit(True))
-        days = [r.load_date for r in in_raw.join(staged, "load_date", "left")
-                .where(F.col("_staged").isNotNull() | wanted).select("load_date").collect()]
+        days = [r.load_date for r in in_raw.collect()]
+    days = sorted(set(days) & layers.registered_days(spark, table))
     typed = _cast_days(spark, raw, days, inserted_at)
     verdicts = day_verdicts(typed).checkpoint()
     good = [r.load_date for r in verdicts.where("accepted").select("load_date").collect()]
@@ -144,16 +142,11 @@ def restage_corrected_days(spark: SparkSession, raw: DataFrame, staging_root: st
         .alias("changed"))
     count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
     report = verdicts.join(counts, "load_date", "left").select(
-        "load_date", "accepted", count("added"), count("removed"), count("changed"), "rows").checkpoint()
-
-    differing = report.where((F.col("added") + F.col("removed") + F.col("changed") > 0)
-                             | (F.col("accepted") & F.col("load_date").isin(unfinished)))
-    replaced = [r.load_date for r in differing.select("load_date").collect()]
+        "load_date", "accepted", count("added"), count("removed"), count("changed")).checkpoint()
+    replaced = [r.load_date for r in report.where("added + removed + changed > 0").select("load_date").collect()]
     if replaced:
-        load_log.write_entries(differing, staging_root, "started")
-        layers.write_staging_days(typed.where(F.col("load_date").isin(replaced)), staging_root)
-        load_log.write_entries(differing, staging_root, "staged")
-    return report.drop("rows")
+        layers.replace_registered_days(spark, typed, table, sorted(replaced))
+    return report
 
 
 def staging_partial_days_query(spark: SparkSession, root: str, staging_table: str = "interrupted_snapshots") -> DataFrame:

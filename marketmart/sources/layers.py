@@ -8,8 +8,11 @@ overwrite, and so are staging days that a load has to write anew.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +68,19 @@ def write_staging_days(rows: DataFrame, root: str) -> None:
      .partitionBy("load_date").parquet(root))
 
 
+@contextmanager
+def whole_table_overwrites(spark: SparkSession) -> Iterator[None]:
+    """Overwrites inside replace whole tables, even where the session replaces only the
+    partitions it gets rows for. Writes into catalog tables take this from the session alone."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "static")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def register_partitioned_table(spark: SparkSession, root: str, ddl_columns: str,
                                partition_column: str) -> str:
     """Register the Parquet folder ``root`` as a session catalog table so that
@@ -102,8 +118,8 @@ def seed_raw(raw: DataFrame, root: str) -> None:
 
 
 def seed_staging(staging: DataFrame, root: str) -> None:
-    """Write a flat staging table as a partitioned staging layer."""
-    (staging.select(*schemas.STAGING_COLUMNS).write.mode("overwrite")
+    """Write a flat staging table as a partitioned staging layer; all it held is replaced."""
+    (staging.select(*schemas.STAGING_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy("load_date").parquet(root))
 
@@ -136,11 +152,47 @@ def create_layers(spark: SparkSession, warehouse_root: str, reset: bool = False,
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.STAGING_SCHEMA)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet "
               f"PARTITIONED BY (load_date) LOCATION '{root}/staging/{staging_table}'")
-    if path_exists(spark, f"{root}/staging/{staging_table}"):
-        register_staged_days(spark, qualified)
+    register_staged_days(spark, qualified)
     return qualified
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder of a catalog table."""
+    return spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first().data_type
+
+
+def registered_days(spark: SparkSession, table: str) -> set[dt.date]:
+    """Days that the catalog table has a partition for."""
+    return {dt.date.fromisoformat(r.partition.partition("=")[2]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+
 def register_staged_days(spark: SparkSession, table: str) -> None:
-    """Make days that loads have written to the table's folder visible in the catalog."""
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    """Make days that loads have written to the table's folder visible in the catalog.
+
+    Days that the catalog knows keep their place, which may be another folder.
+    """
+    root = table_location(spark, table)
+    stored = {r.load_date for r in read_staging(spark, root).select("load_date").distinct().collect()}
+    new = sorted(stored - registered_days(spark, table))
+    if new:
+        parts = " ".join(f"PARTITION (load_date = DATE'{d}') LOCATION '{root}/load_date={d}'" for d in new)
+        spark.sql(f"ALTER TABLE {table} ADD {parts}")
+
+
+def point_day(spark: SparkSession, table: str, day: dt.date, folder: str) -> None:
+    """Read ``day`` of a catalog table from ``folder`` from now on."""
+    spark.sql(f"ALTER TABLE {table} PARTITION (load_date = DATE'{day}') SET LOCATION '{folder}'")
+
+
+def replace_registered_days(spark: SparkSession, rows: DataFrame, table: str, days: list[dt.date]) -> None:
+    """Replace whole days of the catalog table ``table`` by their ``rows``.
+
+    All days are first written to a new folder beside the table's own. Then the
+    catalog is told, day by day, to read them there, which is one step for each
+    day: readers see the old day or the new one, and so does the next run after a
+    crash. The replaced files stay where they are until the owner removes them.
+    """
+    folder = f"{table_location(spark, table)}_replaced/{uuid.uuid4().hex}"
+    write_staging_days(rows.where(F.col("load_date").isin(days)), folder)
+    for day in days:
+        point_day(spark, table, day, f"{folder}/load_date={day}")

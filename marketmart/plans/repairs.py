@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart import schemas
+from marketmart.operators.joins import keep_matching
 from marketmart.plans.staging import cast_to_staging, day_verdicts, pending_days, raw_days, utc_now
 from marketmart.session import ensure_session, shared_dir
 from marketmart.sources import layers, load_log, tables
@@ -62,9 +63,11 @@ def repair_partial_days(spark: SparkSession, raw: DataFrame, staging_root: str,
     verdicts = day_verdicts(typed).select("load_date", "accepted").checkpoint()
     good = [r.load_date for r in verdicts.where("accepted").select("load_date").collect()]
     if good:
-        stored = staging.where(F.col("load_date").isin(good)).select("load_date", "id")
-        lacking = typed.where(F.col("load_date").isin(good)).join(stored, ["load_date", "id"], "left_anti")
-        layers.append_staging(lacking, staging_root)
+        # Keys alone tell what is lacking; most whole rows need not be shuffled.
+        keys = ["load_date", "id"]
+        stored = staging.where(F.col("load_date").isin(good)).select(*keys)
+        lacking = typed.where(F.col("load_date").isin(good)).select(*keys).join(stored, keys, "left_anti").checkpoint()
+        layers.append_staging(keep_matching(typed, lacking, keys), staging_root)
     appended = F.when(F.col("accepted"), F.col("missing_ids")).otherwise(0).cast("bigint")
     status = (F.when(F.col("missing_ids") == 0, "complete").when(F.col("accepted"), "repaired")
               .otherwise("rejected"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marketmart.llm.components import connected_components
 from marketmart.llm.words import WordHashes, shingle_hashes, split_words
+from marketmart.operators.joins import likely_matches
 from marketmart.session import shared_dir
 from marketmart.sources.tables import read_table
 
@@ -182,8 +183,9 @@ def near_copy_components(spark: SparkSession, docs: DataFrame, shingle_words: in
     blocks = members.groupBy("class").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     placed = (members.join(blocks, "class")
-              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
-    full = (docs.join(placed.withColumnRenamed("id", "doc_id"), "doc_id")
+              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+              .withColumnRenamed("id", "doc_id").checkpoint())
+    full = (likely_matches(docs, placed, ["doc_id"]).join(placed, "doc_id")
             .select(F.col("doc_id").alias("id"), "class", "block", "blocks", "text")
             .mapInPandas(_sets(shingle_words), "id long, class long, block int, blocks int, shingles binary")
             .checkpoint())

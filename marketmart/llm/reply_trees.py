@@ -1,15 +1,14 @@
 """Chat training texts from reply trees.
 
-Messages name the message that they answer. Iterative self-joins extend every
-path from its root down to the leaves; branches are ranked by the mean score of
-their messages, and the chosen paths are written as one conversation each. The
-template marks turns with control strings. Where a text holds such a string
+Messages name the message that they answer. Iterative self-joins lead every
+message to its root, over twice as many messages in each pass. Branches are
+ranked by the mean score of their messages, further joins list the messages of
+the chosen ones, and each is written as one conversation. The template marks turns with control strings. Where a text holds such a string
 itself, it is escaped, so formatting can be undone exactly.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,36 +45,65 @@ def parse_turns(formatted: Column) -> Column:
         (F.regexp_extract(t, turn, 1) == "assistant").alias("masked")))
 
 
-def root_to_leaf_paths(spark: SparkSession, messages: DataFrame) -> DataFrame:
-    """All paths of ``messages`` (``tree_id``, ``message_id``, ``parent_id``, ``score``).
+def _passes_to_roots(nodes: DataFrame) -> list[DataFrame]:
+    """Pass k knows for every message its ancestor ``above``, 2^k messages away, and
+    the ``length`` and the ``total`` score of the path up to there.
 
-    Returns ``tree_id``, ``leaf_id``, ``path`` (message ids from the root) and
-    ``score`` (mean over the path, a missing score counts as 0). Each pass joins
-    the open paths with the replies to their last messages, so a tree of depth d
-    takes d passes, and finished paths leave the loop. A message whose parent is
-    missing from the table is a root; messages on a cycle have no root and are
-    left out. ``message_id`` is unique within its tree.
+    ``above`` is null where the path ends before. It does for all messages of the last
+    pass, but for those on a cycle or below one: a pass that ends no path meets only these.
     """
-    shared_dir(spark)
-    nodes = messages.select("tree_id", "message_id", "parent_id",
-                            F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")).checkpoint()
-    keys = nodes.select("tree_id", F.col("message_id").alias("parent_id"))
-    roots = nodes.join(keys, ["tree_id", "parent_id"], "left_anti")
-    parents = nodes.select("tree_id", F.col("parent_id").alias("leaf_id")).where("leaf_id is not null").distinct()
-    replies = nodes.select("tree_id", F.col("parent_id").alias("leaf_id"), "message_id", F.col("score").alias("more"))
-    paths = roots.select("tree_id", F.col("message_id").alias("leaf_id"), F.array("message_id").alias("path"), "score")
-    finished = None
-    while True:
-        paths = (paths.join(parents.withColumn("answered", F.lit(True)), ["tree_id", "leaf_id"], "left")).checkpoint()
-        done = paths.where("answered is null").drop("answered")
-        finished = done if finished is None else finished.union(done)
-        paths = paths.where("answered")
-        if paths.isEmpty():
+    passes = [nodes]
+    left = nodes.where("above is not null").count()
+    while left:
+        last = passes[-1]
+        further = last.select("tree", F.col("message_id").alias("above"), F.col("above").alias("next"),
+                              F.col("length").alias("more"), F.col("total").alias("more_total"))
+        passes.append(last.join(further, ["tree", "above"], "left").select(
+            "tree", "message_id", F.col("next").alias("above"),
+            (F.col("length") + F.coalesce("more", F.lit(0))).alias("length"),
+            (F.col("total") + F.coalesce("more_total", F.lit(0.0))).alias("total")).checkpoint())
+        before, left = left, passes[-1].where("above is not null").count()
+        if left == before:
             break
-        paths = paths.join(replies, ["tree_id", "leaf_id"]).select(
-            "tree_id", F.col("message_id").alias("leaf_id"), F.concat("path", F.array("message_id")).alias("path"),
-            (F.col("score") + F.col("more")).alias("score"))
-    return finished.withColumn("score", F.col("score") / F.size("path"))
+    return passes
+
+
+def best_paths(spark: SparkSession, messages: DataFrame, branches: int = 1) -> DataFrame:
+    """The ``branches`` best root-to-leaf paths of every tree, one row per message.
+
+    ``messages`` has ``tree_id``, ``message_id``, ``parent_id`` and ``score``.
+    Returns ``tree_id``, ``leaf_id``, ``rank``, ``score`` (mean over the path, a
+    missing score counts as 0), ``at`` (0 at the root) and ``message_id``. The
+    number of passes grows with the logarithm of the depth.
+
+    A message whose parent is missing from the table is a root. Messages on a
+    cycle have no root and are left out, as are those without a ``message_id``.
+    Messages without a ``tree_id`` form one tree. Of rows that repeat a message
+    the one with the smallest parent and score counts.
+    """
+    shared_dir(spark)
+    score = F.coalesce(F.col("score").cast("double"), F.lit(0.0))
+    nodes = (messages.where("message_id is not null").groupBy(F.struct("tree_id").alias("tree"), "message_id")
+             .agg(F.min(F.struct("parent_id", score.alias("score"))).alias("kept"))
+             .select("tree", "message_id", F.col("kept.parent_id").alias("above"), F.lit(1).alias("length"),
+                     F.col("kept.score").alias("total")).checkpoint())
+    passes = _passes_to_roots(nodes)
+
+    answered = nodes.select("tree", F.col("above").alias("message_id")).where("message_id is not null").distinct()
+    best = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "leaf_id")
+    steps = (passes[-1].where("above is null").join(answered, ["tree", "message_id"], "left_anti")
+             .select("tree", F.col("message_id").alias("leaf_id"), "length", (F.col("total") / F.col("length")).alias("score"))
+             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches)
+             .select("tree", "leaf_id", "rank", "score", (F.col("length") - 1).alias("at"),
+                     F.col("leaf_id").alias("message_id")).checkpoint())
+    # Every distance from the leaf is a sum of different powers of two, so each message is met once.
+    for k in range(len(passes) - 1, -1, -1):
+        hops = passes[k].where("above is not null").select("tree", "message_id", "above")
+        reached = (steps.where(F.col("at") >= 2 ** k).join(hops, ["tree", "message_id"])
+                   .select("tree", "leaf_id", "rank", "score", (F.col("at") - 2 ** k).alias("at"),
+                           F.col("above").alias("message_id")))
+        steps = steps.union(reached).checkpoint()
+    return steps.select("tree.tree_id", "leaf_id", "rank", "score", "at", "message_id")
 
 
 def format_trees(spark: SparkSession, messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -85,17 +113,17 @@ def format_trees(spark: SparkSession, messages: DataFrame, branches: int = 1) ->
     ``role``, ``text`` and ``score``; further columns are ignored. Returns
     ``tree_id``, ``leaf_id``, ``rank`` (1 is the best; ties go to the longer path,
     then the smaller leaf id), ``score`` and ``formatted``. A missing role is a
-    user's, a missing text is empty, and an empty table gives an empty result.
-    Texts join the chosen paths only at the end, so the passes move ids alone.
+    user's, a missing text is empty, and an empty table gives an empty result. Of
+    rows that repeat a message the first by role and text is written; see
+    :func:`best_paths` for messages without ids and on cycles. Texts join the
+    chosen paths only at the end, so the passes move ids alone.
     """
-    best = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc(F.size("path")), "leaf_id")
-    chosen = (root_to_leaf_paths(spark, messages).withColumn("rank", F.row_number().over(best))
-              .where(F.col("rank") <= branches))
-    steps = chosen.select("tree_id", "leaf_id", "rank", "score", F.posexplode("path").alias("at", "message_id"))
-    turns = steps.join(messages.select("tree_id", "message_id", "role", "text"), ["tree_id", "message_id"])
-    ordered = F.array_sort(F.collect_list(F.struct("at", "role", "text")))
-    return (turns.groupBy("tree_id", "leaf_id", "rank", "score").agg(ordered.alias("turns"))
-            .select("tree_id", "leaf_id", "rank", "score", format_turns(F.col("turns")).alias("formatted")))
+    steps = best_paths(spark, messages, branches).withColumn("tree", F.struct("tree_id"))
+    texts = messages.select(F.struct("tree_id").alias("tree"), "message_id", "role", "text")
+    turns = F.array_sort(F.collect_list(F.struct("at", "role", "text")))
+    is_first = lambda turn, i: (i == 0) | (F.get("turns", i - 1)["at"] != turn["at"])
+    return (steps.join(texts, ["tree", "message_id"]).groupBy("tree", "leaf_id", "rank", "score").agg(turns.alias("turns"))
+            .select("tree.tree_id", "leaf_id", "rank", "score", format_turns(F.filter("turns", is_first)).alias("formatted")))
 
 
 def linear_trees(conversations: DataFrame) -> DataFrame:

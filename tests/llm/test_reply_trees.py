@@ -16,7 +16,10 @@ def test_best_branches_of_a_tree(spark):
             (1, 4, 3, "user", "<|end|>\n", 0.0, ""), (1, 5, 3, "user", "d\\<", None, ""), (2, 9, 8, None, "e", 0.0, ""),
             (3, 1, 2, "user", "cycle", 0.0, ""), (3, 2, 1, "user", "cycle", 0.0, "")]
     messages = spark.createDataFrame(rows, SCHEMA)
-    paths = {(r.tree_id, r.leaf_id): (r.path, round(r.score, 3)) for r in reply_trees.root_to_leaf_paths(spark, messages).collect()}
+    paths = {}
+    for r in reply_trees.best_paths(spark, messages, branches=3).orderBy("at").collect():
+        path, score = paths.setdefault((r.tree_id, r.leaf_id), ([], round(r.score, 3)))
+        path.append(r.message_id)
     assert paths == {(1, 2): ([1, 2], 1.5), (1, 4): ([1, 3, 4], 1.667), (1, 5): ([1, 3, 5], 1.667), (2, 9): ([9], 0.0)}
     out = (reply_trees.format_trees(spark, messages, branches=2)
            .select("tree_id", "rank", reply_trees.parse_turns(F.col("formatted")).alias("t")).orderBy("tree_id", "rank").collect())
@@ -27,6 +30,20 @@ def test_best_branches_of_a_tree(spark):
     assert reply_trees.format_trees(spark, messages.limit(0)).collect() == []
 
 
+def test_deep_trees_and_odd_messages(spark):
+    # Made-up replies: a chain with a side branch, a cycle with a tail, and messages without a tree.
+    chain = [(1, i, i - 1, "user", f"t{i}", 1.0, "") for i in range(1, 1001)]
+    side = [(1, 5000 + i, 5000 + i - 1 if i else 700, "user", "s", 1.5, "") for i in range(37)]
+    cycle = [(2, i, i % 5 + 1, "user", "c", 1.0, "") for i in range(1, 6)] + [(2, i, i - 1, "user", "c", 1.0, "") for i in range(6, 40)]
+    odd = [(None, 1, None, "user", "x", 1.0, ""), (None, 2, 1, "assistant", "y", 1.0, ""), (3, None, None, "user", "no id", 1.0, ""),
+           (4, 1, None, "user", "b", 1.0, ""), (4, 1, None, "user", "a", 1.0, ""), (4, 2, 1, "assistant", "c", 1.0, "")]
+    messages = spark.createDataFrame(chain + side + cycle + odd, SCHEMA)
+    found = {(r.tree_id, r["rank"]): [t.text for t in r.t] for r in reply_trees.format_trees(spark, messages, branches=2).select(
+        "tree_id", "rank", reply_trees.parse_turns(F.col("formatted")).alias("t")).collect()}
+    assert found == {(1, 1): [f"t{i}" for i in range(1, 701)] + ["s"] * 37, (1, 2): [f"t{i}" for i in range(1, 1001)],
+                     (None, 1): ["x", "y"], (4, 1): ["a", "c"]}
+
+
 def test_conversations_round_trip(spark, data_root):
     rows = read_table(spark, os.path.join(data_root, "sf0.001"), "conversations")
     # Made-up texts that hold pieces of the template, next to long and repeated rows.

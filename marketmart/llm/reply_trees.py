@@ -58,10 +58,12 @@ def _passes_to_roots(nodes: DataFrame) -> list[DataFrame]:
         last = passes[-1]
         further = last.select("tree", F.col("message_id").alias("above"), F.col("above").alias("next"),
                               F.col("length").alias("more"), F.col("total").alias("more_total"))
-        passes.append(last.join(further, ["tree", "above"], "left").select(
+        # Paths that have ended only wait for those below them.
+        longer = last.where("above is not null").join(further, ["tree", "above"], "left").select(
             "tree", "message_id", F.col("next").alias("above"),
             (F.col("length") + F.coalesce("more", F.lit(0))).alias("length"),
-            (F.col("total") + F.coalesce("more_total", F.lit(0.0))).alias("total")).checkpoint())
+            (F.col("total") + F.coalesce("more_total", F.lit(0.0))).alias("total"))
+        passes.append(last.where("above is null").union(longer).checkpoint())
         before, left = left, passes[-1].where("above is not null").count()
         if left == before:
             break

@@ -76,8 +76,10 @@ def _describe(size: int):
 def _sets(size: int):
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [shingle_hashes(WORDS.of(split_words(t)), size) for t in batch.pop("text")]
-            yield batch.assign(shingles=[s.tobytes() for s in found])
+            for low in range(0, len(batch), 64):
+                part = batch.iloc[low:low + 64]
+                found = [shingle_hashes(WORDS.of(split_words(t)), size) for t in part.text]
+                yield part.drop(columns="text").assign(shingles=[s.tobytes() for s in found])
     return sets
 
 

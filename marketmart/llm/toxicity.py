@@ -132,6 +132,7 @@ class Lexicon:
         """Those of ``tokens`` that are terms or misspelled terms; their weights are in ``hits``."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
+            self.hits.clear()
         new = tokens - self.known
         for token in new:
             word = core(token)

@@ -11,7 +11,7 @@ import numpy as np
 import xxhash
 
 # Words whose hashes a Python worker remembers; the memory is emptied beyond it.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 # Odd 64-bit constant that makes a shingle's hash depend on the order of its words.
 ORDER_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

@@ -8,14 +8,19 @@ values in one place.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.session import ensure_session
+from marketmart.session import ensure_session, new_run_dir
 from marketmart.sources import tables
 
 # Relative standard deviation of the distinct-count sketches (2^14 registers).
 DISTINCT_RSD = 0.01
+# Stored daily sketches have 2^14 registers: 16 KB at most, and estimates mostly within 1%.
+DAILY_SKETCH_LOG_SIZE = 14
+WINDOWS = (7, 30, 90)
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 # Symbols that the frequent-items sketch keeps; a count is off by at most about 3.5 / this of all pairs.
@@ -47,6 +52,52 @@ def approx_top_symbols(staging: DataFrame, top: int = 20) -> DataFrame:
     return found.select(F.inline("top").alias("symbol", "n")).select("symbol", F.col("n").cast("double").alias("coins"))
 
 
+def store_daily_coins(staging: DataFrame, path: str, days: list[dt.date] | None = None) -> None:
+    """Store one distinct-count sketch of the coin ids for each load day at ``path``.
+
+    ``days`` restricts this to days that changed; the sketches of other days stay. A
+    sketch has the same greatest size however many coins its day has.
+    """
+    if days is not None:
+        staging = staging.where(F.col("load_date").isin(days))
+    (staging.groupBy("load_date").agg(F.hll_sketch_agg("id", DAILY_SKETCH_LOG_SIZE).alias("coin_ids"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if days is not None else "static")
+     .partitionBy("load_date").parquet(path))
+
+
+def read_daily_coins(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("coin_ids binary, load_date date").parquet(path)
+
+
+def distinct_coins_between(sketches: DataFrame, first: dt.date, last: dt.date) -> float:
+    """Estimated distinct coins from ``first`` to ``last``, both included."""
+    within = sketches.where(F.col("load_date").between(first, last))
+    return float(within.agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("coin_ids")), F.lit(0))).first()[0])
+
+
+def distinct_coins_by_window(sketches: DataFrame, windows: tuple[int, ...] = WINDOWS) -> DataFrame:
+    """Estimated distinct coins of the last ``windows`` calendar days, for every stored day.
+
+    Each day's sketch goes to the later days that it counts for, where sketches are
+    merged before they are shuffled.
+    """
+    sizes = F.explode(F.array(*map(F.lit, windows)))
+    reached = (sketches.select(F.col("load_date").alias("day"), "coin_ids", sizes.alias("window_days"))
+               .select("coin_ids", "window_days", F.explode(F.sequence(F.lit(0), F.col("window_days") - 1)).alias("later"), "day")
+               .select(F.date_add("day", F.col("later")).alias("load_date"), "window_days", "coin_ids"))
+    return (reached.join(F.broadcast(sketches.select("load_date")), "load_date", "left_semi")
+            .groupBy("load_date", "window_days")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("coin_ids")).cast("double").alias("coins")))
+
+
+def distinct_coins_any_period_query(spark: SparkSession, root: str) -> DataFrame:
+    """Store the daily sketches of all snapshots, then answer every window from them."""
+    ensure_session(spark)
+    path = new_run_dir(spark, "daily-coins")
+    store_daily_coins(tables.snapshots(spark, root), path)
+    return distinct_coins_by_window(read_daily_coins(spark, path))
+
+
 def _q(fn):
     def query(spark: SparkSession, root: str) -> DataFrame:
         ensure_session(spark)

@@ -1,8 +1,9 @@
 """Streaming landing and staging.
 
-``stream_payloads_to_raw`` keeps, per (load_date, request), the newest fetch
-seen so far in a state table and re-lands every day a micro-batch touches,
-so the raw layer always equals a batch landing of everything seen. A day a
+``stream_payloads_to_raw`` keeps, per (load_date, request), the id of the newest
+fetch seen so far in a state table and re-lands every day a micro-batch touches
+from the source's files, so the raw layer always equals a batch landing of
+everything seen. A day a
 later bad fetch rejects is cleared with a static partition overwrite.
 
 ``stream_raw_to_staging`` judges every day that gets new files on all its rows
@@ -14,11 +15,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketmart import schemas
+from marketmart.operators.joins import keep_matching
 from marketmart.plans import landing, staging
 from marketmart.session import ensure_session
 from marketmart.sources import layers
@@ -29,7 +31,7 @@ RAW_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.R
 RAW_DATA_COLUMNS = [(f.name, f.dataType.simpleString()) for f in schemas.RAW_SCHEMA.fields
                     if f.name != "load_date"]
 REPORT_SCHEMA = "load_date date, accepted boolean, rows bigint, fetches bigint"
-FETCH_STATE_SCHEMA = T.StructType(list(schemas.PAYLOADS_SCHEMA.fields)).add("load_date", "date")
+FETCH_STATE_SCHEMA = "request string, fetch_id bigint, fetched_at timestamp_ntz, load_date date"
 QUARANTINE_SCHEMA = (T.StructType(list(schemas.PAYLOADS_SCHEMA.fields))
                      .add("reason", "string").add("load_date", "date"))
 
@@ -63,17 +65,18 @@ def stream_payloads_to_raw(spark: SparkSession, source_dir: str, raw_root: str,
             fetched.unpersist()
             return
         stored = _stored(spark, latest_path, days, FETCH_STATE_SCHEMA)
-        combined = fetched.select(*payload_cols, "load_date")
+        state_cols = ["request", "fetch_id", "fetched_at", "load_date"]
+        combined = fetched.select(*state_cols)
         if stored is not None:
-            combined = stored.select(*payload_cols, "load_date").unionByName(combined)
-        w = Window.partitionBy("load_date", "request").orderBy(
-            F.col("fetched_at").desc(), F.col("fetch_id").desc())
-        latest = (combined.dropDuplicates(["fetch_id"])
-                  .withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-                  .checkpoint(eager=True))
+            combined = stored.select(*state_cols).unionByName(combined)
+        latest = (P.latest_flag(combined.distinct()).where("latest").select(*state_cols).checkpoint(eager=True))
         _overwrite_days(latest, latest_path)
 
-        report = landing.land_raw_days(spark, latest.select(*payload_cols), raw_root)
+        # The time range lets the scan skip the files of other days.
+        span = latest.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+        landed = (spark.read.schema(schemas.PAYLOADS_SCHEMA).parquet(source_dir)
+                  .where(F.col("fetched_at").between(*map(F.lit, span))))
+        report = landing.land_raw_days(spark, keep_matching(landed, latest, ["fetch_id"]), raw_root)
         for r in report.where(~F.col("accepted")).select("load_date").collect():
             layers.overwrite_partition_empty(spark, raw_table, "load_date", r.load_date.isoformat(),
                                       RAW_DATA_COLUMNS)

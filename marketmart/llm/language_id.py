@@ -29,14 +29,18 @@ TRAINING_TEXTS = 500
 LANDMARKS = 48
 RIDGE = 1e-3
 
-# Lower-case letter (or 0) of every character below 65,536; others count as they are.
+# Lower-case letter (or 0) of every character below 65,536; letters beyond count as they are.
 _FOLD = np.array([ord(chr(c).lower()[0]) if chr(c).isalpha() else 0 for c in range(1 << 16)], np.uint32)
 
 
 def ngram_presence(text: str | None) -> np.ndarray | None:
     """Normalised presence of the text's n-grams; None when it has no letter."""
     codes = np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)
+    beyond = np.unique(codes[codes >= 1 << 16])
+    others = [c for c in beyond.tolist() if not chr(c).isalpha()]
     codes = np.where(codes < 1 << 16, _FOLD[codes & 0xFFFF], codes)
+    if others:
+        codes[np.isin(codes, others)] = 0
     keep = codes != 0
     if not keep.any():
         return None

@@ -23,7 +23,7 @@ def test_odd_rows(spark):
     model = language_id.fit_languages(train)
     assert model.languages == ["de", "en"]
     docs = spark.createDataFrame(
-        [(1, None, "", ""), (2, "", "", ""), (3, "12 %% \U0001f600"[:5], "", ""), (4, "THE HAT and the cat " * 20000, "", ""),
+        [(1, None, "", ""), (2, "", "", ""), (3, "12 %% \U0001f600\U0001f44d", "", ""), (4, "THE HAT and the cat " * 20000, "", ""),
          (4, "das und der", "", ""), (None, "und das", "", "")], schema)
     out = sorted(((str(r.doc_id), r.lang_pred, r.score > 0.5)
                   for r in language_id.predict_languages(spark, docs, model).collect()))

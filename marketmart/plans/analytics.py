@@ -323,23 +323,31 @@ def rolling_volatility_30d(staging: DataFrame, days: int = 30, min_returns: int
 
 def moving_average_crossovers(staging: DataFrame, short: int = 7, long: int = 30) -> DataFrame:
     """Days where a coin's short average price crosses its long average."""
+    # Whole and fractional parts are summed on their own: a sum of large prices with all
+    # their decimals doesn't fit a decimal.
+    part = F.pmod("current_price", F.lit(1)).cast("decimal(19,18)")
     priced = staging.where(F.col("current_price").isNotNull()).select(
-        "id", "load_date", "current_price")
-
-    def sma(n: int) -> Column:
-        w = by_coin().rowsBetween(-(n - 1), 0)
-        return F.when(F.count(F.lit(1)).over(w) == n, F.avg("current_price").over(w))
-
-    with_sma = priced.select("id", "load_date", sma(short).alias("s"), sma(long).alias("l"))
-    with_prev = with_sma.select("*", F.lag("s").over(by_coin()).alias("ps"),
-                                F.lag("l").over(by_coin()).alias("pl"))
-    defined = (F.col("s").isNotNull() & F.col("l").isNotNull() & F.col("ps").isNotNull()
-               & F.col("pl").isNotNull())
-    direction = (F.when((F.col("ps") <= F.col("pl")) & (F.col("s") > F.col("l")), "up")
-                 .when((F.col("ps") >= F.col("pl")) & (F.col("s") < F.col("l")), "down"))
-    return (with_prev.where(defined).select("load_date", "id", _double("s").alias("sma7"),
-                                            _double("l").alias("sma30"),
-                                            direction.alias("direction"))
+        "id", "load_date", F.floor("current_price").alias("whole"), part.alias("part"))
+
+    def total(column: str, n: int) -> Column:
+        return F.sum(column).over(by_coin().rowsBetween(-(n - 1), 0))
+
+    sums = priced.select(
+        "id", "load_date", F.count(F.lit(1)).over(by_coin().rowsBetween(-(long - 1), 0)).alias("rows"),
+        *[total(c, n).cast(kind).alias(f"{c}{i}") for c, kind in (("whole", "decimal(25,0)"), ("part", "decimal(24,18)"))
+          for i, n in enumerate((short, long))])
+    # The sign of the difference of both means. Parts differ by less than the bound on whole numbers.
+    bound = F.lit(2 * short * long)
+    whole = F.col("whole0") * long - F.col("whole1") * short
+    side = F.signum(F.greatest(F.least(whole, bound), -bound).cast("decimal(19,0)")
+                    + (F.col("part0") * long - F.col("part1") * short))
+    mean = lambda i, n: (_double(f"whole{i}") + _double(f"part{i}")) / n
+    sided = sums.select("load_date", "id", mean(0, short).alias("sma7"), mean(1, long).alias("sma30"),
+                        F.when(F.col("rows") == long, side).alias("side"))
+    with_prev = sided.withColumn("before", F.lag("side").over(by_coin()))
+    direction = (F.when((F.col("before") <= 0) & (F.col("side") > 0), "up")
+                 .when((F.col("before") >= 0) & (F.col("side") < 0), "down"))
+    return (with_prev.select("load_date", "id", "sma7", "sma30", direction.alias("direction"))
             .where(F.col("direction").isNotNull()))
 
 

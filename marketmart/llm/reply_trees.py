@@ -3,8 +3,9 @@
 Messages name the message that they answer. Iterative self-joins lead every
 message to its root, over twice as many messages in each pass. Branches are
 ranked by the mean score of their messages, further joins list the messages of
-the chosen ones, and each is written as one conversation. The template marks turns with control strings. Where a text holds such a string
-itself, it is escaped, so formatting can be undone exactly.
+the chosen ones, and each is written as one conversation. The template marks turns
+with control strings. Where a text holds such a string itself, it is escaped, so
+formatting can be undone exactly.
 """
 
 from __future__ import annotations

@@ -7,8 +7,6 @@ stored dimension, into which the new rows are merged first.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +29,8 @@ def check_days(staging: DataFrame, dim: DataFrame) -> DataFrame:
     Rows are counted per (day, coin) first, so that one aggregation and one join with
     the dimension's keys serve all checks.
     """
-    measures = [c.column_name for c in DAILY_CHECKS if c.check_name == "not_null" and c.column_name not in ("load_date", "coin_id")]
+    measures = [c.column_name for c in DAILY_CHECKS
+                if c.check_name == "not_null" and c.column_name not in ("load_date", "coin_id")]
     per_coin = staging.groupBy("load_date", F.col("id").alias("coin_id")).agg(
         F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(SOURCES.get(m, m)).isNull()).alias(m) for m in measures])
     marked = per_coin.join(dim.select("coin_id", F.lit(True).alias("known")), "coin_id", "left")

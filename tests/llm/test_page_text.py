@@ -1,4 +1,5 @@
 import os
+import time
 
 import pytest
 
@@ -23,6 +24,13 @@ from marketmart.llm.page_text import extract_text, visible_page_text, visible_te
     ("<math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math> b", "x=1 b"),
     ("<i data-x='display:none'>a</i><i HIDDEN=''>b</i><i style='color:red;VISIBILITY : hidden!important'>c</i>"
      "<i style='display:none;display:block'>d</i><i type=hidden>e</i><i id=x hidden>f</i>", "ade"),
+    ("<p class=it's>Hello world</p><p>don't worry</p>", "Hello world\n\ndon't worry"),
+    ("<a title = 'x>y' b=\"'\">one</a> <a ' x=\"y>two</a>", "one two"),
+    ("<table><tr><td colspan=2>both<td>z<tr><td>1<td>2<td>3<tr><td>wide cell<td><td>c</table>",
+     "both          z\n1          2  3\nwide cell     c"),
+    ("<table><tr><td colspan='2'>a long heading<td>z<tr><td>1<td>2<td>3</table>", "a long heading  z\n1  2            3"),
+    ("<pre>a\n<div><div>b</div></div>c<br><br>d</pre>", "a\nb\nc\n\nd"),
+    ("<div><p>a</p></div>b", "a\n\nb"),
 ])
 def test_layout(page, text):
     assert visible_text(page) == text
@@ -33,6 +41,15 @@ def test_deep_and_long_pages():
     assert visible_text("<b>word</b> " * 50000).count("word") == 50000
 
 
+@pytest.mark.parametrize("part", [
+    "<a ", "<a x='", '<a x="b>', "<!", "<!--", "<div>", "<p><button>", "<ul><li>x", "<table><tr><td>x", "<pre>x", "<b>", "</p",
+    "<td colspan=1000>x", "<table><td colspan=1000>", "<title>", "<p><b>x", "<a =\"' ='\" "])
+def test_broken_pages_take_time_in_proportion(part):
+    start = time.process_time()
+    visible_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 20
+
+
 def test_pages(spark, data_root):
     rows = visible_page_text(spark, os.path.join(data_root, "sf0.001")).collect()
     assert len({r.page_id for r in rows}) == len(rows) > 0

@@ -3,9 +3,9 @@
 Frequent words are predicted through a class-factored softmax: first a class,
 then the word within its class. All other words fall into classes by spelling;
 within such a class a word's share follows its count in the training documents.
-The counts cover every training document. The network is trained by truncated
-backpropagation on many parts of the corpus at once, whose weights are averaged
-between passes. Scoring carries its state from window to window, so a
+Counts and network learn from every training document. The network is trained by
+truncated backpropagation on many parts of the corpus at once, whose weights are
+averaged between passes. Scoring carries its state from window to window, so a
 document of any length is scored as one sequence.
 """
 
@@ -34,13 +34,11 @@ HIDDEN = 32
 # Words whose counts every worker holds; the counts of rarer ones are joined.
 HELD_COUNTS = 100_000
 
-# The network's weights are fitted on this share of the training documents, which are read
-# to their ends. Each learner gets about as many tokens as stated, so their number grows
-# with the corpus; after each pass over its part all go on from their average.
-TRAINED_SHARE = 0.1
+# Each learner gets about as many training tokens as stated, so their number grows with the
+# corpus; after each pass over its part all go on from their average.
 LEARNER_TOKENS = 2_000_000
 PASSES = 3
-SLICES = 16  # parts of the weights that are averaged separately
+SLICES = 64  # parts of the weights that are averaged separately
 STREAMS = 512  # read side by side; fewer if each would have less than STREAM_TOKENS
 STREAM_TOKENS = 2000
 UNROLLED = 16
@@ -48,6 +46,7 @@ RATE = 0.01
 
 WINDOW = 64  # steps scored at a time
 SCORED_TOGETHER = 512  # documents
+ENCODED_TOGETHER = 1000  # documents
 END = 0  # code of the end of a text
 
 
@@ -106,17 +105,46 @@ class Counts:
         other = CLASSES * CLASS_WORDS + (codes & 31)
         return held, np.where(held, self.counts[at], 0), np.where(held, self.symbols[at], other)
 
+    def end(self) -> int:
+        """Symbol of the end of a text."""
+        return int(self.look_up(np.array([END]))[2][0])
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    def encode(self, texts: list[str | None]) -> pd.DataFrame:
+        """Each text's ``symbols``, and what the counts alone say about it.
+
+        ``base_score`` and ``share`` (of the words in their spelling class) lack the part
+        log10(count + 1) of the words in ``rare``.
+        """
+        codes = [CODES.of(t) for t in texts]
+        flat = np.concatenate(codes)
+        held, count, symbol = self.look_up(flat)
+        starts = np.cumsum([0] + [len(c) for c in codes])
+        begins, log_count = starts[:-1], np.log10(count + 1.0)
+        other = symbol >= CLASSES * CLASS_WORDS
+        share = np.where(other, log_count - np.log10(self.rest)[flat & 31], 0.0)
+        base = log_count - np.log10(self.tokens + self.distinct + 1)
+        rare, ends = flat[~held], np.cumsum(np.add.reduceat((~held).astype(np.int64), begins))
+        return pd.DataFrame({
+            "n_tokens": np.diff(starts), "n_known": np.add.reduceat((count > 0).astype(np.int64), begins),
+            "base_score": np.add.reduceat(base, begins), "share": np.add.reduceat(share, begins),
+            "rare": np.split(rare, ends[:-1]),
+            "symbols": [s.tobytes() for s in np.split(symbol.astype("<i2"), starts[1:-1])]})
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _exponentials(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """exp(x - shift), the sum of each row, and ``shift``, which is 0 where no row needs one."""
+    ones, shift = np.ones(x.shape[1], x.dtype), np.zeros((1, 1), x.dtype)
+    with np.errstate(over="ignore", invalid="ignore"):
+        found = np.exp(x)
+        sums = found @ ones
+    if len(sums) and not (sums.min() > 1e-30 and sums.max() < 1e30):
+        shift = x.max(axis=1, keepdims=True)
+        found = np.exp(x - shift)
+        sums = found @ ones
+    return found, sums, shift
 
 
-SHAPES = {"gates": (CLASSES * CLASS_WORDS + SPELLINGS, 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN),
+SHAPES = {"gates": (3, CLASSES * CLASS_WORDS + SPELLINGS, HIDDEN), "state": (3, HIDDEN, HIDDEN),
           "top": (HIDDEN, CLASSES + SPELLINGS), "top_bias": (CLASSES + SPELLINGS,),
           "word": (CLASSES, HIDDEN, CLASS_WORDS), "word_bias": (CLASSES, CLASS_WORDS)}
 
@@ -145,46 +173,63 @@ class Network:
         words = symbol_counts[:CLASSES * CLASS_WORDS].reshape(CLASSES, CLASS_WORDS) + 1e-2
         top = np.r_[words.sum(axis=1), symbol_counts[CLASSES * CLASS_WORDS:] + 1e-2]
         parts = {
-            "gates": rng.normal(0, 0.3, (symbols, 3 * h)), "state": rng.normal(0, h ** -0.5, (h, 3 * h)),
+            "gates": rng.normal(0, 0.3, (3, symbols, h)), "state": rng.normal(0, h ** -0.5, (3, h, h)),
             "top": rng.normal(0, 0.05, (h, CLASSES + SPELLINGS)), "top_bias": np.log(top / top.sum()),
             "word": rng.normal(0, 0.05, (CLASSES, h, CLASS_WORDS)),
             "word_bias": np.log(words / words.sum(axis=1, keepdims=True))}
         return cls(np.concatenate([parts[k].ravel() for k in SHAPES]).astype(np.float32))
 
     def step(self, symbols: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-        x, u = self.p["gates"][symbols], h @ self.p["state"]
-        n = HIDDEN
-        zr = _sigmoid(x[:, :2 * n] + u[:, :2 * n])
-        z, r = zr[:, :n], zr[:, n:]
-        new = np.tanh(x[:, 2 * n:] + r * u[:, 2 * n:])
-        return new + z * (h - new), z, r, new, u[:, 2 * n:]
+        x, u = self.p["gates"].take(symbols, axis=1), h @ self.p["state"]
+        gates = x[:2]
+        gates += u[:2]
+        np.exp(np.negative(gates, out=gates), out=gates)
+        gates += 1
+        z, r = np.reciprocal(gates, out=gates)
+        new = r * u[2]
+        new += x[2]
+        np.tanh(new, out=new)
+        after = h - new
+        after *= z
+        after += new
+        return after, z, r, new, u[2]
 
     def log_likelihood(self, h: np.ndarray, targets: np.ndarray, grads: dict | None = None) -> np.ndarray:
         """Natural log-probability of every target symbol; adds gradients of the mean loss to ``grads``."""
-        p = self.p
+        p, n = self.p, len(targets)
         top = np.where(targets < CLASSES * CLASS_WORDS, targets // CLASS_WORDS, targets - CLASSES * (CLASS_WORDS - 1))
-        rows = np.arange(len(targets))
-        out = _log_softmax(h @ p["top"] + p["top_bias"])
-        total = out[rows, top].astype(np.float64)
+        order = np.argsort(top.astype(np.int16), kind="stable")
+        h, top, rows = h[order], top[order], np.arange(n)
+        bounds = np.searchsorted(top, np.arange(CLASSES + 1))
+        x = h @ p["top"]
+        x += p["top_bias"]
+        d, sums, shift = _exponentials(x)
+        total = (x[rows, top] - shift[:, 0] - np.log(sums)).astype(np.float64)
+        if grads is not None:
+            d *= (1 / (n * sums))[:, None]
+            d[rows, top] -= 1 / n
+            grads["top"][:], grads["top_bias"][:] = h.T @ d, np.ones(n, d.dtype) @ d
+            slope = d @ p["top"].T
+        # The word within its class, for the targets that have one.
+        known = int(bounds[-1])
+        word, rows = targets[order[:known]] % CLASS_WORDS, rows[:known]
+        classes = [(c, slice(bounds[c], bounds[c + 1])) for c in np.flatnonzero(np.diff(bounds))]
+        x = p["word_bias"].take(top[:known], axis=0)
+        for c, at in classes:
+            x[at] += h[at] @ p["word"][c]
+        d, sums, shift = _exponentials(x)
+        total[:known] += x[rows, word] - shift[:, 0] - np.log(sums)
         if grads is not None:
-            d = np.exp(out)
-            d[rows, top] -= 1
-            d /= len(targets)
-            grads["top"][:], grads["top_bias"][:] = h.T @ d, d.sum(axis=0)
-            grads["h"] = d @ p["top"].T
-        order = np.argsort(top, kind="stable")
-        bounds = np.searchsorted(top[order], np.arange(CLASSES + 1))
-        for c in np.flatnonzero(np.diff(bounds)):
-            at = order[bounds[c]:bounds[c + 1]]
-            out, word = _log_softmax(h[at] @ p["word"][c] + p["word_bias"][c]), targets[at] % CLASS_WORDS
-            total[at] += out[np.arange(len(at)), word]
-            if grads is not None:
-                d = np.exp(out)
-                d[np.arange(len(at)), word] -= 1
-                d /= len(targets)
-                grads["word"][c], grads["word_bias"][c] = h[at].T @ d, d.sum(axis=0)
-                grads["h"][at] += d @ p["word"][c].T
-        return total
+            d *= (1 / (n * sums))[:, None]
+            d[rows, word] -= 1 / n
+            for c, at in classes:
+                grads["word"][c], grads["word_bias"][c] = h[at].T @ d[at], d[at].sum(axis=0)
+                slope[at] += d[at] @ p["word"][c].T
+            grads["h"] = np.empty_like(slope)
+            grads["h"][order] = slope
+        out = np.empty(n)
+        out[order] = total
+        return out
 
     def train(self, stream: np.ndarray, start: int, begin: float = 0.0, end: float = 1.0) -> None:
         """One pass of truncated backpropagation over a stream of symbols; ``start`` ends every text.
@@ -211,19 +256,30 @@ class Network:
             slope.fill(0)
             self.log_likelihood(np.concatenate(states), targets.ravel(), grads)
             out = grads.pop("h").reshape(len(inputs), streams, HIDDEN)
-            gates, later = np.empty((*inputs.shape, 3 * HIDDEN), np.float32), np.zeros_like(h)
+            # Slopes of what enters the gates: from the symbols, and from the state before.
+            entered, later = np.empty((3, *out.shape), np.float32), np.zeros_like(h)
+            recalled, back = np.empty_like(out), self.p["state"].transpose(0, 2, 1)
             for i in range(len(inputs) - 1, -1, -1):
                 before, z, r, new, u = kept[i]
-                d = out[i] + later
-                dn = d * (1 - z) * (1 - new * new)
-                dz, dr = d * (before - new) * z * (1 - z), dn * u * r * (1 - r)
-                du = np.hstack([dz, dr, dn * r])
-                grads["state"] += before.T @ du
-                gates[i] = np.hstack([dz, dr, dn])
-                later = np.where((inputs[i] == start)[:, None], 0, d * z + du @ self.p["state"].T)
-            order = np.argsort(inputs, axis=None)
-            met, begins = np.unique(inputs.ravel()[order], return_index=True)
-            grads["gates"][met] = np.add.reduceat(gates.reshape(-1, 3 * HIDDEN)[order], begins)
+                later += out[i]
+                dz, dr, dn = entered[:, i]
+                kept_share = later * z
+                np.multiply(later - kept_share, 1 - new * new, out=dn)
+                np.multiply(kept_share * (before - new), 1 - z, out=dz)
+                np.multiply(dn, r, out=recalled[i])
+                np.multiply(recalled[i] * u, 1 - r, out=dr)
+                later = kept_share
+                later += dz @ back[0]
+                later += dr @ back[1]
+                later += recalled[i] @ back[2]
+                later[inputs[i] == start] = 0
+            before = np.concatenate([k[0] for k in kept]).T
+            for gate, part in enumerate((entered[0], entered[1], recalled)):
+                np.matmul(before, part.reshape(-1, HIDDEN), out=grads["state"][gate])
+            places = (inputs.reshape(-1, 1) * HIDDEN + np.arange(HIDDEN)).ravel()
+            for gate, part in enumerate(entered):
+                summed = np.bincount(places, part.ravel(), grads["gates"][gate].size)
+                grads["gates"][gate] = summed.reshape(-1, HIDDEN)
             slope *= min(1.0, 1 / max(float(np.sqrt(slope @ slope)), 1e-9))
             done = begin + (end - begin) * t / updates
             rate = RATE * min(1.0, (t + 1) / 50 + begin) * (1 - 0.95 * done)
@@ -270,23 +326,22 @@ class Network:
 class DocumentModel:
     counts: Counts
     network: Network
-    end: int  # symbol of the end of a text
 
     def score(self, texts: list[str | None]) -> pd.DataFrame:
         """Scores without the part log10(count + 1) of the words in ``rare``."""
-        codes = [CODES.of(t) for t in texts]
-        flat = np.concatenate(codes)
-        held, count, symbol = self.counts.look_up(flat)
-        starts = np.cumsum([0] + [len(c) for c in codes])
-        found = self.network.score(np.split(symbol, starts[1:-1]), self.end) / np.log(10)
-        other = symbol >= CLASSES * CLASS_WORDS
-        share = np.where(other, np.log10(count + 1.0) - np.log10(self.counts.rest[flat & 31]), 0.0)
-        base = np.log10(count + 1.0) - np.log10(self.counts.tokens + self.counts.distinct + 1)
-        begins = starts[:-1]
-        return pd.DataFrame({
-            "n_tokens": np.diff(starts), "n_known": np.add.reduceat((count > 0).astype(np.int64), begins),
-            "base_score": np.add.reduceat(base, begins), "score": found + np.add.reduceat(share, begins),
-            "rare": [c[~h] for c, h in zip(codes, np.split(held, starts[1:-1]))]})
+        found = self.counts.encode(texts)
+        found["score"] = found.share + score_symbols(self.network, list(found.symbols), self.counts.end())
+        return found.drop(columns=["share", "symbols"])
+
+
+def score_symbols(network: Network, texts: list[bytes], end: int) -> np.ndarray:
+    """log10-probability of every text's symbols; texts of similar length are scored together."""
+    symbols = [np.frombuffer(t, "<i2").astype(np.int64) for t in texts]
+    order, found = np.argsort([len(s) for s in symbols], kind="stable"), np.empty(len(texts))
+    for low in range(0, len(order), SCORED_TOGETHER):
+        part = order[low:low + SCORED_TOGETHER]
+        found[part] = network.score([symbols[i] for i in part], end) / np.log(10)
+    return found
 
 
 def fit_counts(spark: SparkSession, train: DataFrame) -> tuple[Counts, DataFrame]:
@@ -335,22 +390,33 @@ def _average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def fit_network(train: DataFrame, counts: Counts) -> DocumentModel:
-    """Train the network on a fixed share of the texts, taken by a hash of their rows."""
-    by_symbol = np.bincount(counts.symbols, counts.counts, CLASSES * CLASS_WORDS + SPELLINGS)
-    by_symbol[CLASSES * CLASS_WORDS:] = counts.rest
-    end = int(counts.look_up(np.array([END]))[2][0])
-    network = Network.untrained(by_symbol)
+    """Train the network on all texts of ``train`` (``doc_id``, ``text``)."""
+    return DocumentModel(counts, learn_symbols(encode_documents(train, counts).checkpoint(), counts))
+
 
+ENCODED = "n_tokens long, n_known long, base_score double, share double, rare array<long>, symbols binary"
+
+
+def encode_documents(docs: DataFrame, counts: Counts) -> DataFrame:
+    """``docs`` with the columns of ``Counts.encode`` in place of ``text``."""
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"turn": batch.turn, "symbols": [
-                counts.look_up(CODES.of(t))[2].astype("<i2").tobytes() for t in batch.text]})
+            for low in range(0, len(batch), ENCODED_TOGETHER):
+                part = batch.iloc[low:low + ENCODED_TOGETHER].reset_index(drop=True)
+                yield pd.concat([part.drop(columns="text"), counts.encode(list(part.text))], axis=1)
+
+    kept = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes if name != "text")
+    return docs.mapInPandas(encode, f"{kept}, {ENCODED}")
 
-    spread = F.xxhash64("doc_id", "text", F.lit(3))
-    texts = (train.where(F.pmod(spread, F.lit(1000)) < int(TRAINED_SHARE * 1000))
-             .select("text", F.pmod(F.xxhash64("doc_id", "text", F.lit(4)), F.lit(PASSES)).cast("int").alias("turn"))
-             .mapInPandas(encode, "turn int, symbols binary")
-             .repartition(max(1, round(counts.tokens * TRAINED_SHARE / LEARNER_TOKENS))).checkpoint())
+
+def learn_symbols(texts: DataFrame, counts: Counts) -> Network:
+    """A network trained on the ``symbols`` of all ``texts``, each of which is read once and to its end."""
+    by_symbol = np.bincount(counts.symbols, counts.counts, CLASSES * CLASS_WORDS + SPELLINGS)
+    by_symbol[CLASSES * CLASS_WORDS:] = counts.rest
+    end = counts.end()
+    network = Network.untrained(by_symbol)
+    learners = max(1, round(counts.tokens / LEARNER_TOKENS))
+    pass_of = F.pmod(F.xxhash64("doc_id", "symbols", F.lit(4)), F.lit(PASSES))
 
     def learner(turn: int, weights: np.ndarray):
         def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -367,11 +433,36 @@ def fit_network(train: DataFrame, counts: Counts) -> DocumentModel:
 
     schema = "slice int, tokens long, weights binary"
     for turn in range(PASSES):
-        means = (texts.where(F.col("turn") == turn).mapInPandas(learner(turn, network.weights), schema)
+        means = (texts.where(pass_of == turn).select("symbols").repartition(learners)
+                 .mapInPandas(learner(turn, network.weights), schema)
                  .repartition(SLICES, "slice").mapInPandas(_average, schema).toPandas().sort_values("slice"))
         if len(means):
             network = Network(np.concatenate([np.frombuffer(w, np.float32) for w in means.weights]))
-    return DocumentModel(counts, network, end)
+    return network
+
+
+def _score_rows(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Scores of the rows that are ``scored``, learned from those that are ``learned``; each text is encoded once."""
+    counts, rare_counts = fit_counts(spark, rows.where("learned"))
+    encoded = encode_documents(rows, counts).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    network = spark.sparkContext.broadcast(learn_symbols(encoded.where("learned").select("doc_id", "symbols"), counts))
+    end = counts.end()
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch["share"] += score_symbols(network.value, list(batch.symbols), end)
+            yield batch.drop(columns="symbols")
+
+    encoded = encoded.where("scored")
+    columns = ["row", "doc_id", "n_tokens", "n_known", "base_score", "share"]
+    scored = encoded.select(*columns, "symbols").mapInPandas(score, encoded.select(*columns).schema)
+    rare = (encoded.select("row", F.explode("rare").alias("code")).join(rare_counts, "code").groupBy("row")
+            .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("part")))
+    part = F.coalesce("part", F.lit(0.0))
+    return scored.join(rare, "row", "left").select(
+        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
+        F.lit(counts.tokens).cast("long").alias("train_tokens"),
+        (F.col("base_score") + part).alias("base_score"), (F.col("share") + part).alias("score"))
 
 
 def score_documents(spark: SparkSession, docs: DataFrame, train: DataFrame) -> DataFrame:
@@ -384,34 +475,17 @@ def score_documents(spark: SparkSession, docs: DataFrame, train: DataFrame) -> D
     text is scored as an empty one. Repeated rows are scored each, and an empty
     table gives an empty result. Without training texts every word is unknown.
     """
-    counts, rare_counts = fit_counts(spark, train)
-    shared = spark.sparkContext.broadcast(fit_network(train, counts))
+    def rows(table: DataFrame, learned: bool) -> DataFrame:
+        return table.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                            F.lit(not learned).alias("scored"), F.lit(learned).alias("learned"))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            # Texts of similar length are scored together.
-            batch = batch.iloc[np.argsort([len(t or "") for t in batch.text], kind="stable")]
-            for low in range(0, len(batch), SCORED_TOGETHER):
-                part = batch.iloc[low:low + SCORED_TOGETHER]
-                found = shared.value.score(list(part.text))
-                found.insert(0, "doc_id", part.doc_id.to_numpy())
-                yield found
-
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-    scored = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(score, schema)
-              .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    rare = (scored.select("row", F.explode("rare").alias("code")).join(rare_counts, "code").groupBy("row")
-            .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("part")))
-    part = F.coalesce("part", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(counts.tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + part).alias("base_score"), (F.col("score") + part).alias("score"))
+    return _score_rows(spark, rows(docs, False).union(rows(train, True)))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log-likelihood of all ``documents``, learned from six sevenths of them."""
-    docs = read_table(spark, root, "documents")
-    scored = score_documents(spark, docs, docs.where(fold("doc_id", 7) != 2))
+    learned = F.coalesce(fold("doc_id", 7) != 2, F.lit(False))
+    scored = _score_rows(spark, read_table(spark, root, "documents").select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text", F.lit(True).alias("scored"), learned.alias("learned")))
     return scored.select("doc_id", F.coalesce(fold("doc_id", 7) == 2, F.lit(False)).alias("held_out"),
                          "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -67,12 +67,20 @@ def test_later_parts_of_long_texts_and_all_learners_are_learned(spark, monkeypat
     train = spark.createDataFrame([(i, text) for i in range(40)], "doc_id long, text string")
     counts, _ = rs.fit_counts(spark, train)
     monkeypatch.setattr(rs, "LEARNER_TOKENS", 40_000)
-    monkeypatch.setattr(rs, "TRAINED_SHARE", 0.5)
     model = rs.fit_network(train, counts)
     found = model.score(["turn left " * 50])
     assert found.score[0] > 0.7 * found.base_score[0]
 
 
+def test_every_training_text_reaches_the_network(spark):
+    # Made-up texts: each pair of words occurs in a few documents only.
+    pairs = [f"first{i} second{i} " for i in range(30)]
+    train = spark.createDataFrame([(i, pairs[i % 30] * 300) for i in range(180)], "doc_id long, text string")
+    counts, _ = rs.fit_counts(spark, train)
+    found = rs.fit_network(train, counts).score([pair * 50 for pair in pairs])
+    assert (found.score > 0.75 * found.base_score).all()
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, ""), (1, None, ""), (None, "a b", ""), (2, "x " * 30000, "")],
                                  "doc_id long, text string, score string")

@@ -1,8 +1,8 @@
 """Benchmark passages that documents contain, found by latent semantic retrieval.
 
 Passages become TF-IDF vectors over the benchmark's words. A randomised singular
-value decomposition, computed from sums over the partitions, gives a small
-latent space. Windows of every document are compared with the benchmark there,
+value decomposition of the passages of all documents, computed from sums over
+the partitions, gives a small latent space. Windows of every document are compared with the benchmark there,
 and what comes near is checked word by word: by the longest common subsequence,
 which forgives inserted, dropped and replaced words, and by the passage's rarest
 words, which carry its answer.
@@ -10,7 +10,7 @@ words, which carry its answer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,12 +32,11 @@ PIECE_WORDS = 64
 # Benchmark texts searched for in one pass over the documents; more take more passes.
 ITEMS_PER_PASS = 5000
 
-# The latent space is fitted on the benchmark and on passages of about this many
-# documents. Word statistics and the search cover all documents.
+# The latent space is fitted on the benchmark and on the passages of all documents.
 DIMENSIONS = 64
-FITTED_DOCUMENTS = 2000
-FITTED_PARTS = 8  # tasks that share them; each sends one product to the driver
 POWER_PASSES = 2
+SLICES = 16  # parts of the partitions' products that are added up separately
+PASSAGES_TOGETHER = 64
 
 NEAR = 0.6  # cosine from which a window is checked
 COMMON = 0.8  # share of a passage's words that a leak has in order
@@ -69,59 +68,101 @@ class Pieces:
         """Word numbers of a text; the vocabulary's size stands for all other words."""
         words, other = split_words(text), len(self.vocabulary)
         get = self.vocabulary.get
-        return np.fromiter((get(w, other) for w in words), np.int32, len(words))
+        return np.fromiter((get(w, other) for w in words), self.number_type(), len(words))
+
+    def number_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self.vocabulary))
+
+    def decode(self, words: Iterable[bytes]) -> list[np.ndarray]:
+        """Word numbers from the bytes of what ``encode`` returns."""
+        return [np.frombuffer(w, self.number_type()) for w in words]
+
+
+def _encode(pieces: Pieces):
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch.doc_id, "words": [pieces.encode(t).tobytes() for t in batch.text]})
+    return encode
+
+
+def count_words(texts: list[np.ndarray], other: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word counts of the texts' passages, some passages at a time.
+
+    Yields the distinct words that these passages have, apart from ``other``, and a row of
+    counts for each passage.
+    """
+    if not texts:
+        return
+    sizes = np.array([len(t) for t in texts])
+    passages = -(-sizes // PIECE_WORDS)
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    number = np.repeat(np.cumsum(passages) - passages, sizes) + place // PIECE_WORDS
+    words = np.concatenate(texts)
+    number, words = number[words != other], words[words != other]
+    bounds = np.searchsorted(number, np.arange(0, passages.sum() + PASSAGES_TOGETHER, PASSAGES_TOGETHER))
+    for low, high in zip(bounds[:-1], bounds[1:]):
+        if low < high:
+            met, column = np.unique(words[low:high], return_inverse=True)
+            cells = number[low:high] % PASSAGES_TOGETHER * len(met) + column
+            yield met, np.bincount(cells, minlength=PASSAGES_TOGETHER * len(met)).reshape(-1, len(met))
 
 
 def _document_frequencies(pieces: Pieces):
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        size = len(pieces.vocabulary) + 1
-        total, passages = np.zeros(size, np.int64), 0
+        other = len(pieces.vocabulary)
+        total = np.zeros(other + 1, np.int64)
         for batch in batches:
-            for text in batch.text:
-                words = pieces.encode(text)
-                number = np.arange(len(words), dtype=np.int64) // PIECE_WORDS
-                known = words < size - 1
-                found = np.unique(number[known] * size + words[known]) % size
-                total += np.bincount(found, minlength=size)
-                passages += -(-len(words) // PIECE_WORDS)
-        yield pd.DataFrame({"word": np.arange(size), "n": np.r_[total[:-1], passages]})
+            texts = pieces.decode(batch.words)
+            for met, counts in count_words(texts, other):
+                total[met] += np.count_nonzero(counts, axis=0)
+            total[other] += sum(-(-len(t) // PIECE_WORDS) for t in texts)
+        yield pd.DataFrame({"word": np.arange(other + 1), "n": total})
     return count
 
 
-def _dense(passages: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
-    """Unit TF-IDF rows."""
-    rows = np.zeros((len(passages), len(weights)), np.float32)
-    for row, words in zip(rows, passages):
-        row += np.bincount(words, minlength=len(weights)).astype(np.float32) * weights
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
+def gram_product(texts: list[np.ndarray], weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Product of ``basis`` with the Gram matrix of the texts' passages as unit TF-IDF rows."""
+    total = np.zeros_like(basis)
+    for met, counts in count_words(texts, len(weights) - 1):
+        rows = counts * weights[met]
+        rows = (rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+        total[met] += rows.T @ (rows @ basis[met])
+    return total
+
 
+def _add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for number, total in zip(batch.slice, batch.total):
+            sums[number] = sums.get(number, 0) + np.frombuffer(total, np.float64)
+    for number, total in sums.items():
+        yield pd.DataFrame({"slice": [number], "total": [total.tobytes()]})
 
-def latent_space(sample: DataFrame, pieces: Pieces, weights: np.ndarray) -> np.ndarray:
+
+def latent_space(encoded: DataFrame, pieces: Pieces, weights: np.ndarray, passages: int) -> np.ndarray:
     """Leading right singular vectors (words x dimensions) of the TF-IDF passages.
 
-    Each pass multiplies the passages' Gram matrix with a narrow matrix; a partition
-    sends one such product. The benchmark's own passages weigh as much as the sample.
+    Each pass multiplies the Gram matrix of all ``passages`` of the documents with a narrow
+    matrix. The partitions' products are added up in slices, so the driver gets one of them.
+    The benchmark's own passages weigh as much as the documents'.
     """
     basis = np.random.default_rng(11).normal(size=(len(weights), DIMENSIONS)).astype(np.float32)
-    own = _dense(pieces.words, weights)
 
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, count = np.zeros_like(basis), 0
-        for batch in batches:
-            for text in batch.text:
-                words = pieces.encode(text)
-                parts = [words[i:i + PIECE_WORDS] for i in range(0, len(words), PIECE_WORDS)]
-                for low in range(0, len(parts), 256):
-                    rows = _dense(parts[low:low + 256], weights)
-                    total += rows.T @ (rows @ basis)
-                    count += len(rows)
-        yield pd.DataFrame({"total": [total.tobytes()], "count": [count]})
+    def multiply(basis: np.ndarray):
+        def product(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = np.zeros(basis.shape)
+            for batch in batches:
+                total += gram_product(pieces.decode(batch.words), weights, basis)
+            yield pd.DataFrame({"slice": range(SLICES), "total": [t.tobytes() for t in np.array_split(total, SLICES)]})
+        return product
 
+    schema = "slice int, total binary"
     for _ in range(POWER_PASSES):
-        found = sample.mapInPandas(multiply, "total binary, count long").toPandas()
-        total = sum((np.frombuffer(b, np.float32) for b in found.total), np.zeros(basis.size, np.float32)).reshape(basis.shape)
-        share = max(1.0, float(found["count"].sum())) / max(1, len(own))
-        basis = np.linalg.qr(total + share * (own.T @ (own @ basis)))[0].astype(np.float32)
+        found = (encoded.select("words").mapInPandas(multiply(basis), schema).repartition(SLICES, "slice")
+                 .mapInPandas(_add_up, schema).toPandas().sort_values("slice"))
+        total = np.frombuffer(b"".join(found.total), np.float64).reshape(-1, DIMENSIONS) if len(found) else 0
+        share = max(1, passages) / max(1, len(pieces.words))
+        basis = np.linalg.qr(total + share * gram_product(pieces.words, weights, basis))[0].astype(np.float32)
     return basis
 
 
@@ -154,9 +195,8 @@ class Search:
         self.by_window = {w: (np.flatnonzero(nearest == i), places[nearest == i].T.copy()) for i, w in enumerate(WINDOW_STEPS)}
         self.answers = [set(w[np.argsort(-weights[w], kind="stable")][:ANSWER_WORDS].tolist()) for w in pieces.words]
 
-    def find(self, text: str | None) -> dict[int, tuple[float, float, int]]:
+    def find(self, words: np.ndarray) -> dict[int, tuple[float, float, int]]:
         """For each benchmark text that leaked: shares of words and answer found, and the first word."""
-        words = self.pieces.encode(text)
         if not len(words):
             return {}
         sums = np.add.reduceat(self.rows[words], np.arange(0, len(words), STEP), axis=0)
@@ -200,31 +240,30 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
     shared_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
-    total = docs.count()
-    sample = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < FITTED_DOCUMENTS / max(1, total) * 1_000_000)
-    sample = sample.select("text").repartition(FITTED_PARTS).checkpoint()
     passes = max(1, -(-items.count() // ITEMS_PER_PASS))
     found = spark.createDataFrame([], "doc_id long, item_id long, common double, answer double, near_word long")
     for number in range(passes):
         pieces = Pieces.of(items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number).toPandas())
         if not len(pieces.items):
             continue
-        frequencies = (docs.select("text").mapInPandas(_document_frequencies(pieces), "word int, n long")
+        encoded = docs.mapInPandas(_encode(pieces), "doc_id long, words binary").checkpoint()
+        frequencies = (encoded.select("words").mapInPandas(_document_frequencies(pieces), "word int, n long")
                        .groupBy("word").agg(F.sum("n").alias("n")).toPandas())
         counts = np.zeros(len(pieces.vocabulary) + 1)
         counts[frequencies.word] = frequencies.n
         weights = np.log((counts[-1] + 1) / (counts + 1)).astype(np.float32) + np.float32(0.01)
         weights[-1] = 0
-        search = spark.sparkContext.broadcast(Search(pieces, weights, latent_space(sample, pieces, weights)))
+        search = spark.sparkContext.broadcast(Search(pieces, weights, latent_space(encoded, pieces, weights, int(counts[-1]))))
 
         def report(batches: Iterator[pd.DataFrame], search=search) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                rows = [(doc_id, item, *leak) for doc_id, text in zip(batch.doc_id, batch.text)
-                        for item, leak in search.value.find(text).items()]
+                rows = [(doc_id, item, *leak) for doc_id, words in zip(batch.doc_id, search.value.pieces.decode(batch.words))
+                        for item, leak in search.value.find(words).items()]
                 if rows:
                     yield pd.DataFrame(rows, columns=["doc_id", "item_id", "common", "answer", "near_word"])
 
-        found = found.union(docs.mapInPandas(report, found.schema))
+        # Written at once, so that the encoded texts need not be kept.
+        found = found.union(encoded.mapInPandas(report, found.schema)).checkpoint()
     return found
 
 

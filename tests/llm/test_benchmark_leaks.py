@@ -1,7 +1,11 @@
 import os
 import random
 
-from marketmart.llm.benchmark_leaks import common_subsequence, find_leaks, leaked_documents
+import numpy as np
+import pandas as pd
+
+from marketmart.llm.benchmark_leaks import (DIMENSIONS, PIECE_WORDS, POWER_PASSES, Pieces, common_subsequence, find_leaks,
+                                            latent_space, leaked_documents)
 from marketmart.sources.tables import read_table
 
 
@@ -55,6 +59,25 @@ def test_paraphrases_and_odd_rows(spark):
     assert find_leaks(spark, docs, benchmark.limit(0)).collect() == []
 
 
+def test_latent_space_learns_from_all_documents(spark):
+    # Made-up words; against the singular vectors of the whole matrix of passages.
+    rng = np.random.default_rng(5)
+    words = [f"w{i}" for i in range(90)]
+    topics = rng.dirichlet(np.full(90, 0.05), 3)
+    texts = [" ".join(rng.choice(words, 150, p=topics[i % 3])) for i in range(5000)]
+    pieces = Pieces.of(pd.DataFrame({"item_id": [1, 2], "text": [" ".join(words[:45]), " ".join(words[45:])]}))
+    weights = np.r_[rng.uniform(1, 2, 90), 0].astype(np.float32)
+    passages = [pieces.encode(t)[i:i + PIECE_WORDS] for t in texts for i in (0, 64, 128)]
+    unit = lambda parts: (lambda m: m / np.linalg.norm(m, axis=1, keepdims=True))(
+        np.stack([np.bincount(p, minlength=91) * weights for p in parts]))
+    rows, own = unit(passages), unit(pieces.words)
+    basis = np.random.default_rng(11).normal(size=(91, DIMENSIONS))
+    for _ in range(POWER_PASSES):
+        basis = np.linalg.qr(rows.T @ (rows @ basis) + len(rows) / 2 * own.T @ (own @ basis))[0]
+    encoded = spark.createDataFrame([(pieces.encode(t).tobytes(),) for t in texts], "words binary")
+    found = latent_space(encoded, pieces, weights, len(passages))
+    assert np.allclose(np.abs((found * basis).sum(axis=0))[:20], 1, atol=1e-3)
+
+
 def test_common_subsequence():
-    import numpy as np
     assert common_subsequence(np.array([1, 2, 3, 2, 5]), [9, 1, 3, 2, 2, 5]) == 4

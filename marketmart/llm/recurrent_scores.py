@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.llm.language_id import fold
-from marketmart.llm.words import split_words
 from marketmart.session import shared_dir
 from marketmart.sources.tables import read_table
 
@@ -43,47 +42,65 @@ STREAMS = 512  # read side by side; fewer if each would have less than STREAM_TO
 STREAM_TOKENS = 2000
 UNROLLED = 16
 RATE = 0.01
+PIECES = 32  # of the weights, updated one by one
+ROWS_TOGETHER = 80  # of a matrix, multiplied at a time; so few that BLAS starts no threads for them
 
 WINDOW = 64  # steps scored at a time
 SCORED_TOGETHER = 512  # documents
 ENCODED_TOGETHER = 1000  # documents
 END = 0  # code of the end of a text
 
-
-# Words whose codes a Python worker remembers; the memory is emptied beyond it.
-REMEMBERED_WORDS = 500_000
+# Words of up to so many bytes are hashed all at once, by the sum of a random number for each byte and its place.
+PLACES = 64
+HASHED_TOGETHER = 1 << 12  # words
+CODED_TOGETHER = 100  # documents
+LETTERS = np.random.default_rng(17).integers(0, 1 << 64, PLACES * 256, np.uint64)
+
+
+def _hash_words(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the words of ``data`` (bytes) between ``begins`` and ``ends``."""
+    found = np.empty(len(begins), np.uint64)
+    for low in range(0, len(begins), HASHED_TOGETHER):
+        begin = begins[low:low + HASHED_TOGETHER]
+        size = np.minimum(ends[low:low + HASHED_TOGETHER] - begin, PLACES)
+        first = np.cumsum(size) - size
+        place = np.arange(size.sum()) - np.repeat(first, size)
+        letter = data[place + np.repeat(begin, size)]
+        found[low:low + HASHED_TOGETHER] = np.add.reduceat(LETTERS[place << 8 | letter], first)
+    for i in np.flatnonzero(ends - begins > PLACES).tolist():
+        found[i] = xxhash.xxh3_64_intdigest(data[begins[i]:ends[i]])
+    return found
 
 
-class WordCodes(dict):
-    """64-bit code of each word; its last five bits tell the word's spelling class.
+def word_codes(texts: list[str | None]) -> np.ndarray:
+    """64-bit codes of the lower-cased words of all texts in a row, with ``END`` after each text.
 
-    The class comes from the first letter beyond ASCII, else from the last character.
+    A code's last five bits tell the word's spelling class. It comes from the first letter
+    beyond ASCII, else from the last character.
     """
+    return np.concatenate([_codes_of(texts[low:low + CODED_TOGETHER]) for low in range(0, len(texts), CODED_TOGETHER)])
 
-    def __missing__(self, word: bytes) -> int:
-        other = next((b for b in word[1:] if 0x80 <= b < 0xC0), None) if not word.isascii() else None
-        spelling = 16 + word[-1] % 16 if other is None else other % 16
-        code = self[word] = (xxhash.xxh3_64_intdigest(word) >> 6 << 5 | spelling) or 1
-        return code
-
-    def of(self, text: str | None) -> np.ndarray:
-        """Codes of the text's words and of its end."""
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        words = split_words(text)
-        codes = np.empty(len(words) + 1, np.int64)
-        codes[:-1] = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        codes[-1] = END
-        return codes
 
-
-CODES = WordCodes()
+def _codes_of(texts: list[str | None]) -> np.ndarray:
+    # No text has the byte FF, which stands for its end.
+    joined = b"".join(part for text in texts for part in (b" ", (text or "").encode("utf-8", "surrogatepass"), b" \xff "))
+    data = np.frombuffer(joined.lower(), np.uint8)
+    space = (data == 32) | (data - np.uint8(9) < 5)
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+    begins, ends = edges[::2], edges[1::2]
+    spelling = 16 + data[ends - 1] % 16
+    beyond = np.flatnonzero(data & 0xC0 == 0x80)
+    if len(beyond):
+        other = beyond[np.minimum(np.searchsorted(beyond, begins), len(beyond) - 1)]
+        spelling = np.where((begins < other) & (other < ends), data[other] % 16, spelling)
+    codes = (_hash_words(data, begins, ends) >> np.uint64(6) << np.uint64(5) | spelling).astype(np.int64)
+    return np.where(data[begins] == 0xFF, END, np.maximum(codes, 1))
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for low in range(0, len(batch), 4000):
-            codes, counts = np.unique(np.concatenate([CODES.of(t) for t in batch.text[low:low + 4000]]), return_counts=True)
+            codes, counts = np.unique(word_codes(list(batch.text[low:low + 4000])), return_counts=True)
             yield pd.DataFrame({"code": codes, "n": counts})
 
 
@@ -115,10 +132,9 @@ class Counts:
         ``base_score`` and ``share`` (of the words in their spelling class) lack the part
         log10(count + 1) of the words in ``rare``.
         """
-        codes = [CODES.of(t) for t in texts]
-        flat = np.concatenate(codes)
+        flat = word_codes(texts)
         held, count, symbol = self.look_up(flat)
-        starts = np.cumsum([0] + [len(c) for c in codes])
+        starts = np.append(0, np.flatnonzero(flat == END) + 1)
         begins, log_count = starts[:-1], np.log10(count + 1.0)
         other = symbol >= CLASSES * CLASS_WORDS
         share = np.where(other, log_count - np.log10(self.rest)[flat & 31], 0.0)
@@ -144,6 +160,11 @@ def _exponentials(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return found, sums, shift
 
 
+def _summed_products(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """``x.T @ y`` for long, narrow matrices: much faster over some rows at a time."""
+    return sum(x[low:low + ROWS_TOGETHER].T @ y[low:low + ROWS_TOGETHER] for low in range(0, len(x), ROWS_TOGETHER))
+
+
 SHAPES = {"gates": (3, CLASSES * CLASS_WORDS + SPELLINGS, HIDDEN), "state": (3, HIDDEN, HIDDEN),
           "top": (HIDDEN, CLASSES + SPELLINGS), "top_bias": (CLASSES + SPELLINGS,),
           "word": (CLASSES, HIDDEN, CLASS_WORDS), "word_bias": (CLASSES, CLASS_WORDS)}
@@ -208,7 +229,8 @@ class Network:
         if grads is not None:
             d *= (1 / (n * sums))[:, None]
             d[rows, top] -= 1 / n
-            grads["top"][:], grads["top_bias"][:] = h.T @ d, np.ones(n, d.dtype) @ d
+            ones = np.ones(n, d.dtype)
+            grads["top"][:], grads["top_bias"][:] = _summed_products(h, d), ones @ d
             slope = d @ p["top"].T
         # The word within its class, for the targets that have one.
         known = int(bounds[-1])
@@ -223,7 +245,7 @@ class Network:
             d *= (1 / (n * sums))[:, None]
             d[rows, word] -= 1 / n
             for c, at in classes:
-                grads["word"][c], grads["word_bias"][c] = h[at].T @ d[at], d[at].sum(axis=0)
+                grads["word"][c], grads["word_bias"][c] = _summed_products(h[at], d[at]), ones[at] @ d[at]
                 slope[at] += d[at] @ p["word"][c].T
             grads["h"] = np.empty_like(slope)
             grads["h"][order] = slope
@@ -243,13 +265,16 @@ class Network:
         data = np.ascontiguousarray(stream[:columns * streams].reshape(streams, columns).T)
         first, second, scratch, slope = (np.zeros_like(self.weights) for _ in range(4))
         grads = parts_of(slope)
+        # Weights are updated in pieces that stay in the processor's cache.
+        pieces = list(zip(*(np.array_split(x, PIECES) for x in (self.weights, first, second, slope, scratch))))
         h, updates = np.zeros((streams, HIDDEN), np.float32), -(-(columns - 1) // UNROLLED)
         for t, low in enumerate(range(0, columns - 1, UNROLLED)):
             inputs, targets = data[low:low + UNROLLED], data[low + 1:low + UNROLLED + 1]
             inputs = inputs[:len(targets)]
             states, kept = [], []
             for x in inputs:
-                before = np.where((x == start)[:, None], np.float32(0), h)
+                before = h.copy()
+                before[x == start] = 0
                 h, *parts = self.step(x, before)
                 states.append(h)
                 kept.append((before, *parts))
@@ -273,28 +298,30 @@ class Network:
                 later += dr @ back[1]
                 later += recalled[i] @ back[2]
                 later[inputs[i] == start] = 0
-            before = np.concatenate([k[0] for k in kept]).T
+            before = np.concatenate([k[0] for k in kept])
             for gate, part in enumerate((entered[0], entered[1], recalled)):
-                np.matmul(before, part.reshape(-1, HIDDEN), out=grads["state"][gate])
+                grads["state"][gate] = _summed_products(before, part.reshape(-1, HIDDEN))
             places = (inputs.reshape(-1, 1) * HIDDEN + np.arange(HIDDEN)).ravel()
             for gate, part in enumerate(entered):
-                summed = np.bincount(places, part.ravel(), grads["gates"][gate].size)
-                grads["gates"][gate] = summed.reshape(-1, HIDDEN)
-            slope *= min(1.0, 1 / max(float(np.sqrt(slope @ slope)), 1e-9))
+                np.add.at(grads["gates"][gate].reshape(-1), places, part.ravel())
+            shorter = min(1.0, 1 / max(float(np.sqrt(slope @ slope)), 1e-9))
             done = begin + (end - begin) * t / updates
             rate = RATE * min(1.0, (t + 1) / 50 + begin) * (1 - 0.95 * done)
-            # Adam, in place: running means of the slope and of its square.
-            first *= 0.9
-            first += np.multiply(slope, 0.1, out=scratch)
-            second *= 0.99
-            slope *= slope
-            second += np.multiply(slope, 0.01, out=scratch)
-            np.sqrt(second, out=scratch)
-            scratch *= (1 - 0.99 ** (t + 1)) ** -0.5
-            scratch += 1e-7
-            np.divide(first, scratch, out=scratch)
-            scratch *= rate / (1 - 0.9 ** (t + 1))
-            self.weights -= scratch
+            # Adam, in place: running sums of the slope and of its square, 10 and 100 times their means.
+            scale = (1 - 0.99 ** (t + 1)) ** 0.5
+            rate *= scale / (1 - 0.9 ** (t + 1))
+            for weights, total, squares, change, root in pieces:
+                change *= shorter
+                total *= 0.9
+                total += change
+                change *= change
+                squares *= 0.99
+                squares += change
+                np.sqrt(squares, out=root)
+                root += 1e-6 * scale
+                np.divide(total, root, out=root)
+                root *= rate
+                weights -= root
 
     def score(self, texts: list[np.ndarray], start: int) -> np.ndarray:
         """Natural log-likelihood of every text, in windows that pass their state on."""

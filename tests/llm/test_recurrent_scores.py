@@ -81,6 +81,16 @@ def test_every_training_text_reaches_the_network(spark):
     assert (found.score > 0.75 * found.base_score).all()
 
 
+def test_codes_tell_exactly_the_different_words_apart():
+    # Made-up texts with long words, odd spaces and letters beyond ASCII.
+    texts = ["A b\tB\x0bc\x0cC\rd\ne\x1cf\x85g\xa0h", None, "", " \n", "ab ba aab aba baa \x00 \x00\x00 \x00a", "Ä ä é 漢字 字漢 漢",
+             " ".join(c * n for c in "xy" for n in (1, 63, 64, 65, 66, 200)), "x" * 200 + "y " + "y" + "x" * 200, *map(str, range(3000))]
+    words = [t for text in texts for t in tokens(text)]
+    codes = rs.word_codes(texts).tolist()
+    assert len(codes) == len(words) and len(set(codes)) == len(set(words)) == len(set(zip(codes, words)))
+    assert {c for c, w in zip(codes, words) if w is None} == {rs.END}
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, ""), (1, None, ""), (None, "a b", ""), (2, "x " * 30000, "")],
                                  "doc_id long, text string, score string")

@@ -43,7 +43,8 @@ STREAM_TOKENS = 2000
 UNROLLED = 16
 RATE = 0.01
 PIECES = 32  # of the weights, updated one by one
-ROWS_TOGETHER = 80  # of a matrix, multiplied at a time; so few that BLAS starts no threads for them
+ROWS_TOGETHER = 2048  # predicted at a time: few enough for the processor's cache
+ROWS_MULTIPLIED = 256  # rows taken at a time when long, narrow matrices are multiplied
 
 WINDOW = 64  # steps scored at a time
 SCORED_TOGETHER = 512  # documents
@@ -160,14 +161,30 @@ def _exponentials(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return found, sums, shift
 
 
+def _predict(x: np.ndarray, chosen: np.ndarray, weight: float | None) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the ``chosen`` column of each row of ``x``, and ``weight`` times the loss's slope by ``x``."""
+    found, sums, shift = _exponentials(x)
+    places = np.arange(0, x.size, x.shape[1]) + chosen
+    total = x.take(places) - shift[:, 0] - np.log(sums)
+    if weight is not None:
+        found *= (weight / sums)[:, None]
+        found.reshape(-1)[places] -= weight
+    return total, found
+
+
 def _summed_products(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """``x.T @ y`` for long, narrow matrices: much faster over some rows at a time."""
-    return sum(x[low:low + ROWS_TOGETHER].T @ y[low:low + ROWS_TOGETHER] for low in range(0, len(x), ROWS_TOGETHER))
+    whole = len(x) - len(x) % ROWS_MULTIPLIED
+    found = x[whole:].T @ y[whole:]
+    if whole:
+        x, y = (part[:whole].reshape(-1, ROWS_MULTIPLIED, part.shape[1]) for part in (x, y))
+        found += (x.transpose(0, 2, 1) @ y).sum(axis=0)
+    return found
 
 
 SHAPES = {"gates": (3, CLASSES * CLASS_WORDS + SPELLINGS, HIDDEN), "state": (3, HIDDEN, HIDDEN),
-          "top": (HIDDEN, CLASSES + SPELLINGS), "top_bias": (CLASSES + SPELLINGS,),
-          "word": (CLASSES, HIDDEN, CLASS_WORDS), "word_bias": (CLASSES, CLASS_WORDS)}
+          # The last row of each output matrix is added whatever the state.
+          "top": (HIDDEN + 1, CLASSES + SPELLINGS), "word": (CLASSES, HIDDEN + 1, CLASS_WORDS)}
 
 
 def parts_of(weights: np.ndarray) -> dict[str, np.ndarray]:
@@ -195,20 +212,22 @@ class Network:
         top = np.r_[words.sum(axis=1), symbol_counts[CLASSES * CLASS_WORDS:] + 1e-2]
         parts = {
             "gates": rng.normal(0, 0.3, (3, symbols, h)), "state": rng.normal(0, h ** -0.5, (3, h, h)),
-            "top": rng.normal(0, 0.05, (h, CLASSES + SPELLINGS)), "top_bias": np.log(top / top.sum()),
-            "word": rng.normal(0, 0.05, (CLASSES, h, CLASS_WORDS)),
-            "word_bias": np.log(words / words.sum(axis=1, keepdims=True))}
+            "top": np.vstack([rng.normal(0, 0.05, (h, CLASSES + SPELLINGS)), np.log(top / top.sum())]),
+            "word": np.concatenate([rng.normal(0, 0.05, (CLASSES, h, CLASS_WORDS)),
+                                    np.log(words / words.sum(axis=1, keepdims=True))[:, None]], axis=1)}
         return cls(np.concatenate([parts[k].ravel() for k in SHAPES]).astype(np.float32))
 
     def step(self, symbols: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-        x, u = self.p["gates"].take(symbols, axis=1), h @ self.p["state"]
-        gates = x[:2]
+        x, u = self.p["gates"].take(symbols, axis=1, mode="clip"), h @ self.p["state"]
+        gates, new = x[:2], x[2]
+        # The logistic function, as a hyperbolic tangent.
         gates += u[:2]
-        np.exp(np.negative(gates, out=gates), out=gates)
-        gates += 1
-        z, r = np.reciprocal(gates, out=gates)
-        new = r * u[2]
-        new += x[2]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        z, r = gates
+        new += r * u[2]
         np.tanh(new, out=new)
         after = h - new
         after *= z
@@ -217,41 +236,41 @@ class Network:
 
     def log_likelihood(self, h: np.ndarray, targets: np.ndarray, grads: dict | None = None) -> np.ndarray:
         """Natural log-probability of every target symbol; adds gradients of the mean loss to ``grads``."""
-        p, n = self.p, len(targets)
         top = np.where(targets < CLASSES * CLASS_WORDS, targets // CLASS_WORDS, targets - CLASSES * (CLASS_WORDS - 1))
         order = np.argsort(top.astype(np.int16), kind="stable")
-        h, top, rows = h[order], top[order], np.arange(n)
-        bounds = np.searchsorted(top, np.arange(CLASSES + 1))
-        x = h @ p["top"]
-        x += p["top_bias"]
-        d, sums, shift = _exponentials(x)
-        total = (x[rows, top] - shift[:, 0] - np.log(sums)).astype(np.float64)
+        found = np.empty(len(targets))
         if grads is not None:
-            d *= (1 / (n * sums))[:, None]
-            d[rows, top] -= 1 / n
-            ones = np.ones(n, d.dtype)
-            grads["top"][:], grads["top_bias"][:] = _summed_products(h, d), ones @ d
-            slope = d @ p["top"].T
+            grads["h"] = np.empty_like(h)
+        for low in range(0, len(order), ROWS_TOGETHER):
+            rows = order[low:low + ROWS_TOGETHER]
+            found[rows] = self._predict_sorted(h, top[rows], targets[rows], rows, grads)
+        return found
+
+    def _predict_sorted(self, h: np.ndarray, top: np.ndarray, targets: np.ndarray, rows: np.ndarray,
+                        grads: dict | None) -> np.ndarray:
+        """``log_likelihood`` of some ``rows`` of ``h``, in the order of their class ``top``."""
+        p, weight = self.p, None if grads is None else 1 / len(h)
+        states = np.ones((len(rows), HIDDEN + 1), h.dtype)
+        states[:, :HIDDEN] = h.take(rows, axis=0)
+        total, d = _predict(states @ p["top"], top, weight)
+        if grads is not None:
+            grads["top"] += _summed_products(states, d)
+            slope = d @ p["top"][:HIDDEN].T
         # The word within its class, for the targets that have one.
-        known = int(bounds[-1])
-        word, rows = targets[order[:known]] % CLASS_WORDS, rows[:known]
-        classes = [(c, slice(bounds[c], bounds[c + 1])) for c in np.flatnonzero(np.diff(bounds))]
-        x = p["word_bias"].take(top[:known], axis=0)
-        for c, at in classes:
-            x[at] += h[at] @ p["word"][c]
-        d, sums, shift = _exponentials(x)
-        total[:known] += x[rows, word] - shift[:, 0] - np.log(sums)
+        bounds = np.searchsorted(top, np.arange(CLASSES + 1)).tolist()
+        parts = [(c, slice(a, b)) for c, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
+        known = bounds[-1]
+        x = np.empty((known, CLASS_WORDS), h.dtype)
+        for c, at in parts:
+            np.matmul(states[at], p["word"][c], out=x[at])
+        inner, d = _predict(x, targets[:known] % CLASS_WORDS, weight)
+        total[:known] += inner
         if grads is not None:
-            d *= (1 / (n * sums))[:, None]
-            d[rows, word] -= 1 / n
-            for c, at in classes:
-                grads["word"][c], grads["word_bias"][c] = _summed_products(h[at], d[at]), ones[at] @ d[at]
-                slope[at] += d[at] @ p["word"][c].T
-            grads["h"] = np.empty_like(slope)
-            grads["h"][order] = slope
-        out = np.empty(n)
-        out[order] = total
-        return out
+            for c, at in parts:
+                grads["word"][c] += states[at].T @ d[at]
+                slope[at] += d[at] @ p["word"][c, :HIDDEN].T
+            grads["h"][rows] = slope
+        return total
 
     def train(self, stream: np.ndarray, start: int, begin: float = 0.0, end: float = 1.0) -> None:
         """One pass of truncated backpropagation over a stream of symbols; ``start`` ends every text.
@@ -281,29 +300,35 @@ class Network:
             slope.fill(0)
             self.log_likelihood(np.concatenate(states), targets.ravel(), grads)
             out = grads.pop("h").reshape(len(inputs), streams, HIDDEN)
-            # Slopes of what enters the gates: from the symbols, and from the state before.
-            entered, later = np.empty((3, *out.shape), np.float32), np.zeros_like(h)
-            recalled, back = np.empty_like(out), self.p["state"].transpose(0, 2, 1)
+            # Slopes of what enters the new state from the symbol, both gates, and the new state from the state before
+            slopes, later = np.empty((4, *out.shape), np.float32), np.zeros_like(h)
+            back = np.ascontiguousarray(self.p["state"].transpose(0, 2, 1))
             for i in range(len(inputs) - 1, -1, -1):
                 before, z, r, new, u = kept[i]
+                dn, dz, dr, recalled = slopes[:, i]
                 later += out[i]
-                dz, dr, dn = entered[:, i]
                 kept_share = later * z
-                np.multiply(later - kept_share, 1 - new * new, out=dn)
-                np.multiply(kept_share * (before - new), 1 - z, out=dz)
-                np.multiply(dn, r, out=recalled[i])
-                np.multiply(recalled[i] * u, 1 - r, out=dr)
+                later -= kept_share
+                np.multiply(new, new, out=dn)
+                np.subtract(1, dn, out=dn)
+                dn *= later
+                np.multiply(dn, r, out=recalled)
+                np.subtract(before, new, out=dz)
+                dz *= kept_share
+                np.multiply(recalled, u, out=dr)
+                z -= 1
+                r -= 1
+                dz *= np.negative(z, out=z)
+                dr *= np.negative(r, out=r)
+                grads["state"] += before.T @ slopes[1:, i]
                 later = kept_share
-                later += dz @ back[0]
-                later += dr @ back[1]
-                later += recalled[i] @ back[2]
+                for part in slopes[1:, i] @ back:
+                    later += part
                 later[inputs[i] == start] = 0
-            before = np.concatenate([k[0] for k in kept])
-            for gate, part in enumerate((entered[0], entered[1], recalled)):
-                grads["state"][gate] = _summed_products(before, part.reshape(-1, HIDDEN))
             places = (inputs.reshape(-1, 1) * HIDDEN + np.arange(HIDDEN)).ravel()
-            for gate, part in enumerate(entered):
-                np.add.at(grads["gates"][gate].reshape(-1), places, part.ravel())
+            for gate, part in enumerate((slopes[1], slopes[2], slopes[0])):
+                sums = np.bincount(places, part.ravel(), grads["gates"][gate].size)
+                grads["gates"][gate] = sums.reshape(-1, HIDDEN)
             shorter = min(1.0, 1 / max(float(np.sqrt(slope @ slope)), 1e-9))
             done = begin + (end - begin) * t / updates
             rate = RATE * min(1.0, (t + 1) / 50 + begin) * (1 - 0.95 * done)
@@ -311,7 +336,8 @@ class Network:
             scale = (1 - 0.99 ** (t + 1)) ** 0.5
             rate *= scale / (1 - 0.9 ** (t + 1))
             for weights, total, squares, change, root in pieces:
-                change *= shorter
+                if shorter < 1:
+                    change *= shorter
                 total *= 0.9
                 total += change
                 change *= change
@@ -328,22 +354,22 @@ class Network:
         order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
         sizes = np.array([len(texts[i]) for i in order])
         total, h = np.zeros(len(texts)), np.zeros((len(texts), HIDDEN), np.float32)
-        last = np.full(len(texts), start)
-        for low in range(0, int(sizes[0]) if len(sizes) else 0, WINDOW):
-            states, targets, rows = [], [], []
-            window = np.zeros((int(np.searchsorted(-sizes, -low, side="left")), WINDOW), np.int64)
-            for row in range(len(window)):
+        last, longest = np.full(len(texts), start), int(sizes[0]) if len(sizes) else 0
+        for low in range(0, longest, WINDOW):
+            # How many texts go on at each step; their symbols follow those of the step before.
+            left = np.searchsorted(-sizes, -np.arange(low, min(low + WINDOW, longest)), side="left")
+            window = np.zeros((len(left) + 1, left[0]), np.int64)
+            window[0] = last[:left[0]]
+            for row in range(left[0]):
                 part = texts[order[row]][low:low + WINDOW]
-                window[row, :len(part)] = part
-            for t in range(low, min(low + WINDOW, int(sizes[0]))):
-                n = int(np.searchsorted(-sizes, -t, side="left"))  # texts longer than t
-                h[:n] = self.step(last[:n], h[:n])[0]
-                last[:n] = window[:n, t - low]
-                states.append(h[:n].copy())
-                targets.append(last[:n].copy())
-                rows.append(np.arange(n))
-            found = self.log_likelihood(np.concatenate(states), np.concatenate(targets))
-            total += np.bincount(np.concatenate(rows), found, len(texts))
+                window[1:len(part) + 1, row] = part
+            states, ends = np.empty((left.sum(), HIDDEN), np.float32), np.cumsum(left).tolist()
+            for symbols, n, end in zip(window, left.tolist(), ends):
+                h = self.step(symbols[:n], h[:n])[0]
+                states[end - n:end] = h
+            last, there = window[-1], np.arange(left[0]) < left[:, None]
+            found = self.log_likelihood(states, window[1:][there])
+            total += np.bincount(np.nonzero(there)[1], found, len(texts))
         out = np.empty(len(texts))
         out[order] = total
         return out

@@ -61,6 +61,19 @@ def test_gradients_match_small_changes_of_the_weights():
         assert (loss[0] - loss[1]) / 2e-5 == pytest.approx(slope[at], rel=1e-4)
 
 
+def test_texts_scored_together_match_each_text_read_symbol_by_symbol():
+    rng = np.random.default_rng(5)
+    symbols = rs.CLASSES * rs.CLASS_WORDS + rs.SPELLINGS
+    network = rs.Network.untrained(rng.integers(1, 50, symbols).astype(float))
+    texts = [rng.integers(0, symbols, size) for size in (1, rs.WINDOW, 3, 2 * rs.WINDOW + 5, rs.WINDOW + 1, 3)]
+    for text, found in zip(texts, network.score(texts, 7)):
+        h, alone = np.zeros((1, rs.HIDDEN), np.float32), 0.0
+        for before, symbol in zip([7, *text], text):
+            h = network.step(np.array([before]), h)[0]
+            alone += network.log_likelihood(h, np.array([symbol]))[0]
+        assert found == pytest.approx(alone, rel=1e-5)
+
+
 def test_later_parts_of_long_texts_and_all_learners_are_learned(spark, monkeypatch):
     # Made-up texts: only after 3,000 words does "left" always follow "turn".
     text = "some other words " * 1000 + "turn left " * 1500
